@@ -101,3 +101,11 @@ CODED_COLUMNS = ["brand", "model", "bodyType", "fuelType", "gearbox",
                  "kilometer", "regionCode", "seller", "offerType"]
 CATEGORY_COLUMNS = ["brand", "bodyType", "fuelType", "gearbox"]
 PROFILE_COLUMNS = ["price", "power", "kilometer", *MEASURES]
+
+# Low-importance columns left out of the cross-validation feature set.
+CV_DROP = ["seller", "offerType", "creat_year", "creat_month", "bodyType", "gearbox",
+           "body_price_std", "brand_gear_price_std", "brand_age_kilometer_median",
+           "brand_gear_price_median"]
+
+# Bucket labels the models treat as categories.
+CATEGORICAL_FEATURES = ["power_bucket", "kilometer_bucket", "age_bucket"]
