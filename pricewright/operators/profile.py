@@ -242,9 +242,11 @@ def qq_table(spark: SparkSession, df: DataFrame, x, points: int = 100) -> DataFr
     table = (data_q.select(F.posexplode("q").alias("pos", "data_q"))
              .select((F.col("pos") + 1).alias("i"), "data_q")
              .join(grid_df, "i"))
-    line = table.agg(F.regr_slope("data_q", "normal_q").alias("slope"),
-                     F.regr_intercept("data_q", "normal_q").alias("intercept"))
-    return table.crossJoin(line).select("i", "prob", "normal_q", "data_q", "slope", "intercept")
+    # The grid has a fixed number of points, so one window over it is small.
+    whole = Window.partitionBy()
+    return table.select("i", "prob", "normal_q", "data_q",
+                        F.regr_slope("data_q", "normal_q").over(whole).alias("slope"),
+                        F.regr_intercept("data_q", "normal_q").over(whole).alias("intercept"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

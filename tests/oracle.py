@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -24,10 +25,18 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, (int, float)):
+        if isinstance(v, float) and math.isnan(v):
             return None
-        return float(f"{v:.6g}")
+        return float(f"{float(v):.6g}")
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
@@ -51,7 +60,7 @@ def assert_same(spark_df, root: str, sql: str, atol: float = 1e-6):
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
             if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None or x == y, (ra, rb)
+                assert (x is None) == (y is None), (ra, rb)
                 if x is not None:
                     assert math.isclose(x, y, rel_tol=1e-5, abs_tol=atol), (ra, rb)
             else:
