@@ -86,8 +86,10 @@ def read_current(spark: SparkSession, table: str, before: int | None = None) ->
 
 # ---------------------------------------------------------------- current listings
 
-_LATEST_KEY = F.struct(F.col("event_time"), F.col("received_at"),
-                       F.col("price").isNotNull().alias("has_price"), F.col("price"))
+def _latest_key() -> Column:
+    """Ordering of versions: event time, arrival time, then a present and larger price."""
+    return F.struct(F.col("event_time"), F.col("received_at"),
+                    F.col("price").isNotNull().alias("has_price"), F.col("price"))
 
 
 def latest_versions(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +98,7 @@ def latest_versions(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     Newest is the latest event_time, then received_at, then the larger price
     (nulls last); arrival order plays no part.
     """
-    rec = F.struct(_LATEST_KEY.alias("k"), *[F.col(c) for c in extra])
+    rec = F.struct(_latest_key().alias("k"), *[F.col(c) for c in extra])
     return (records.groupBy("SaleID")
             .agg(F.max(rec).alias("__best"), F.collect_set("event_time").alias("event_times"))
             .select("SaleID", F.col("__best.k.price").alias("price"),
@@ -111,7 +113,7 @@ def merge_current(current: DataFrame | None, batch: DataFrame, extra: Sequence[s
     if current is None:
         return fresh
     both = current.unionByName(fresh)
-    rec = F.struct(_LATEST_KEY.alias("k"), *[F.col(c) for c in extra])
+    rec = F.struct(_latest_key().alias("k"), *[F.col(c) for c in extra])
     return (both.groupBy("SaleID")
             .agg(F.max(rec).alias("__best"),
                  F.array_distinct(F.flatten(F.collect_list("event_times"))).alias("event_times"))
