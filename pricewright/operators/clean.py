@@ -80,11 +80,12 @@ RECIPES = {
 }
 
 
-def preprocess(df: DataFrame, recipe: str | Recipe = "cv") -> DataFrame:
+def preprocess(df: DataFrame, recipe: str | Recipe = "cv", fit_on: DataFrame | None = None) -> DataFrame:
     """Clean one listing table and derive the features of a preset.
 
     Fill values come from ``df`` itself, as the listing recipes fill each
-    table from its own statistics.  Output: the raw columns without the two
+    table from its own statistics, or from ``fit_on`` when given (fit on
+    training rows, apply to new ones).  Output: the raw columns without the two
     dates, with power, model and damage cleaned, plus date parts, car age,
     usage ratios, crosses, row spread and bucket labels as the preset asks.
     """
@@ -93,11 +94,12 @@ def preprocess(df: DataFrame, recipe: str | Recipe = "cv") -> DataFrame:
     damage = X.coerce_numeric("notRepairedDamage")
     mode_cols = list(r.mode_fill)
     medians = {"power": power}
-    fills = fill_values(df.select("power", *mode_cols, "notRepairedDamage"),
+    source = fit_on if fit_on is not None else df
+    fills = fill_values(source.select("power", *mode_cols, "notRepairedDamage"),
                         medians, mode_cols)
     dmg_fill = None
     if r.fill_damage:
-        dmg_fill = df.select(damage.alias("d")).agg(F.mode("d", True)).first()[0]
+        dmg_fill = source.select(damage.alias("d")).agg(F.mode("d", True)).first()[0]
 
     days = X.age_days("regDate", "creatDate")
     cols = {

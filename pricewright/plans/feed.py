@@ -142,3 +142,39 @@ def feed_watermarked_daily_counts(spark: SparkSession, root: str, work: str | No
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.schema("day date, records bigint, priced bigint").parquet(f"{work}/out")
+
+
+def feed_listing_scoring(spark: SparkSession, root: str, work: str | None = None, rounds: int = 40) -> DataFrame:
+    """Score the current version of every feed listing with a model fitted once on car_train.
+
+    Each batch folds its records into the current-listings table, scores
+    only the listings it touched, and upserts those scores as a new version
+    of the scores table.  Feed rows are cleaned with the training table's
+    fill values.
+    """
+    from pricewright import presets
+    from pricewright.models import trees
+    from pricewright.plans import trees as tree_jobs
+
+    work = work or scratch_path(spark, "feed-scoring")
+    raw_train = common.train(spark, root)
+    train = tree_jobs.basic_table(raw_train)
+    features = tree_jobs.basic_features(train)
+    model = trees.fit_price_model(train, features, [], trees.TreeSettings(loss="squared", target="log1p", step=0.2),
+                                  rounds)
+    listing_cols = [c for c in presets.LISTING_COLUMNS if c != "SaleID"]
+    current, scores = f"{work}/current", f"{work}/scores"
+    upsert = S.upsert_current_batch(current, f"{work}/quarantine", extra=listing_cols)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, batch_id)
+        touched = batch.where(F.col("SaleID").isNotNull()).select("SaleID").distinct()
+        rows = S.read_current(spark, current).join(touched, "SaleID", "left_semi")
+        fresh = model.predict(tree_jobs.basic_table(rows.select("SaleID", *listing_cols), fit_on=raw_train),
+                              keep=("SaleID",), name="predicted_price")
+        previous = S.read_current(spark, scores, before=batch_id)
+        table = fresh if previous is None else previous.join(touched, "SaleID", "left_anti").unionByName(fresh)
+        table.write.mode("overwrite").parquet(f"{scores}/v={batch_id}")
+
+    S.run_stream(S.read_feed_stream(spark, root), f"{work}/checkpoint", apply)
+    return S.read_current(spark, scores).select("SaleID", "predicted_price")

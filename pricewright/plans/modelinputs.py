@@ -43,11 +43,24 @@ def feature_matrix_assembly(spark: SparkSession, root: str) -> DataFrame:
 def nested_target_encoding(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Nested out-of-fold smoothed encoding of six key sets, plus target-free context.
 
+    See :func:`nested_encoded_rows`.
+    """
+    return nested_encoded_rows(spark, root, k, seed)[0]
+
+
+NESTED_CONTEXT = ["brand_dmg_rate", "bm_power_mean", "bm_kilometer_mean", "ba_power_mean", "ba_kilometer_mean"]
+
+
+def nested_encoded_rows(spark: SparkSession, root: str, k: int = 5, seed: int = 42):
+    """Nested encodings and the preprocessed tables they were built from.
+
     Outer folds are stratified by price decile.  Inside each outer fold the
     training rows are split again into stratified inner folds; training rows
     are encoded from the other inner folds, and the outer fold's validation
     rows and every test row from the whole outer training set.  Output: one
     row per (outer fold, listing) with its role ('train', 'valid', 'test').
+    Returns (encoded rows, statistic column names, preprocessed training
+    rows with their outer fold, preprocessed test rows).
     """
     tr = clean.preprocess(common.train(spark, root), "cv")
     te = clean.preprocess(common.test(spark, root), "cv")
@@ -85,5 +98,5 @@ def nested_target_encoding(spark: SparkSession, root: str, k: int = 5, seed: int
           .agg(F.avg("power").alias("ba_power_mean"), F.avg("kilometer").alias("ba_kilometer_mean")))
     out = (out.join(rate, ["outer_fold", "brand"], "left").join(bm, ["outer_fold", "brand", "model"], "left")
            .join(ba, ["outer_fold", "brand", "car_age_year"], "left"))
-    return out.select("SaleID", F.col("outer_fold").cast("int"), "role", *stat_cols, "brand_dmg_rate",
-                      "bm_power_mean", "bm_kilometer_mean", "ba_power_mean", "ba_kilometer_mean")
+    out = out.select("SaleID", F.col("outer_fold").cast("int"), "role", *stat_cols, *NESTED_CONTEXT)
+    return out, stat_cols, tr, te

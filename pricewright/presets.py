@@ -109,3 +109,13 @@ CV_DROP = ["seller", "offerType", "creat_year", "creat_month", "bodyType", "gear
 
 # Bucket labels the models treat as categories.
 CATEGORICAL_FEATURES = ["power_bucket", "kilometer_bucket", "age_bucket"]
+
+# The five network configurations of the nested-encoding ensemble:
+# (name, hidden layer sizes, dropout, learning rate, seed offset).
+MLP_CONFIGS = [
+    ("base_1024_512_256", (1024, 512, 256), 0.20, 5e-4, 0),
+    ("small_768_384_128", (768, 384, 128), 0.20, 5e-4, 111),
+    ("wide_1280_640_320", (1280, 640, 320), 0.25, 3e-4, 222),
+    ("lowdrop_1024_512_256", (1024, 512, 256), 0.10, 3e-4, 333),
+    ("mid_1024_768_256", (1024, 768, 256), 0.25, 5e-4, 444),
+]
