@@ -12,7 +12,7 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "pricewright") -> SparkSession:
+                  app_name: str = "pricewright", driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session tuned for the listing jobs.
 
     Adaptive execution stays on so shuffle partitions coalesce and skewed
@@ -22,6 +22,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -6,6 +6,8 @@ import os
 import tempfile
 
 import pandas as pd
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
 from pricewright.plans import feed
 from pricewright.streaming import feed as S
@@ -14,13 +16,14 @@ from pricewright.streaming import feed as S
 def _split_feed(spark, root: str, parts: int) -> tuple[str, list[str]]:
     """Copy the feed into several files in arrival order, as a stream delivers it."""
     folder = tempfile.mkdtemp(prefix="feed-split-")
-    pdf = spark.read.parquet(os.path.join(root, "car_feed.parquet")).toPandas()
-    pdf = pdf.sort_values("received_at", kind="stable").reset_index(drop=True)
+    table = pq.read_table(os.path.join(root, "car_feed.parquet"))
+    order = pc.sort_indices(table, sort_keys=[("received_at", "ascending")])
+    table = table.take(order)
     names = []
     for i in range(parts):
-        chunk = pdf.iloc[i * len(pdf) // parts:(i + 1) * len(pdf) // parts]
+        lo, hi = i * table.num_rows // parts, (i + 1) * table.num_rows // parts
         name = os.path.join(folder, f"car_feed_{i:03d}.parquet")
-        chunk.to_parquet(name, index=False)
+        pq.write_table(table.slice(lo, hi - lo), name)
         names.append(name)
     return folder, names
 
