@@ -109,13 +109,19 @@ def named_cross(left: str, op: str, right: str) -> Column:
 def row_std(cols: Sequence[str]) -> Column:
     """Sample standard deviation across columns, skipping nulls.
 
-    Null when fewer than two values are present.
+    Null when fewer than two values are present.  Computed from sums of
+    deviations from the row's first present value (a shift that keeps the
+    one-pass formula numerically stable), so the expression stays small
+    and inside generated code.
     """
-    values = F.array_compact(F.array(*[col_of(c).cast("double") for c in cols]))
-    n = F.size(values)
-    mean = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x) / n
-    ss = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    return F.when(n >= 2, F.sqrt(ss / (n - 1)))
+    xs = [col_of(c).cast("double") for c in cols]
+    shift = F.coalesce(*xs)
+    ds = [x - shift for x in xs]
+    n = sum((F.when(x.isNotNull(), 1).otherwise(0) for x in xs), F.lit(0))
+    s1 = sum((F.coalesce(d, F.lit(0.0)) for d in ds), F.lit(0.0))
+    s2 = sum((F.coalesce(d * d, F.lit(0.0)) for d in ds), F.lit(0.0))
+    var = (s2 - s1 * s1 / n) / (n - 1)
+    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
 def bucketize(c: str | Column, edges: Sequence[float], labels: Sequence[str],

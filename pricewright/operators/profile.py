@@ -48,20 +48,19 @@ def _unpivot_struct(row_cols: list[str], fields: list[str]) -> F.Column:
 
 
 def describe(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max per column, in one aggregate."""
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        q = (F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-             else F.percentile_approx(x, [0.25, 0.5, 0.75], 10000))
-        aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
-                 q.alias(f"{c}__q"), F.max(x).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    long = wide.select(_unpivot_struct(list(cols), ["count", "mean", "std", "min", "q", "max"]))
-    return long.select("column", "count", "mean", "std", "min",
-                       F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                       F.col("q")[2].alias("p75"), "max")
+    """count, mean, sample std, min, quartiles and max per column.
+
+    Values are unpivoted in-stage and grouped by column name, so each
+    column's summary is a separate, partially aggregated group.
+    """
+    x = F.col("value")
+    q = (F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
+         else F.percentile_approx(x, [0.25, 0.5, 0.75], 10000))
+    stats_ = long_values(df, cols).groupBy("column").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"), q.alias("q"), F.max(x).alias("max"))
+    return stats_.select("column", "count", "mean", "std", "min", F.col("q")[0].alias("p25"),
+                         F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
 
 
 def missing_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -109,12 +108,8 @@ def threshold_report(df: DataFrame, checks: Sequence[tuple[str, str, str, float]
 
 def shape_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """n, bias-corrected skewness G1 and excess kurtosis G2 per column."""
-    aggs = []
-    for c in cols:
-        aggs += stats.moment_aggs(F.col(c).cast("double"), f"{c}__")
-    wide = df.agg(*aggs)
-    long = wide.select(_unpivot_struct(list(cols), ["n", "m2", "g1", "g2"]))
-    return long.select(
+    m = long_values(df, cols).groupBy("column").agg(*stats.moment_aggs(F.col("value"), ""))
+    return m.select(
         "column", F.col("n").cast("bigint").alias("n"),
         stats.corrected_skewness(F.col("n"), F.col("g1"), F.col("m2")).alias("skewness"),
         stats.corrected_kurtosis(F.col("n"), F.col("g2"), F.col("m2")).alias("kurtosis"))
@@ -250,7 +245,16 @@ def qq_table(spark: SparkSession, df: DataFrame, x, points: int = 100) -> DataFr
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r for every pair a < b in column order, each over rows with both present."""
+    """Pearson r for every pair a < b in column order, each over rows with both present.
+
+    Null-free inputs take one tree-aggregated pass for the whole matrix;
+    otherwise each pair is computed in long form over its complete rows.
+    """
+    full = stats.null_free_correlations(df, cols)
+    if full is not None:
+        n, m = full
+        rows = [(a, b, n, m[i][j]) for i, a in enumerate(cols) for j, b in enumerate(cols) if j > i]
+        return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, rows bigint, r double")
     pairs = [(a, F.col(a), b, F.col(b)) for i, a in enumerate(cols) for b in cols[i + 1:]]
     return stats.pairwise_correlations(df, pairs)
 

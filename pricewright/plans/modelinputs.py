@@ -66,15 +66,17 @@ def nested_encoded_rows(spark: SparkSession, root: str, k: int = 5, seed: int =
     te = clean.preprocess(common.test(spark, root), "cv")
     edges = splits.quantile_edges(tr, "price", 10)
     tr = tr.withColumn("price_bin", splits.quantile_bin("price", edges))
-    tr = splits.stratified_folds(tr, "SaleID", "price_bin", k, seed, purpose="outer").withColumnRenamed("fold", "outer_home")
+    tr = (splits.stratified_folds(tr, "SaleID", "price_bin", k, seed, purpose="outer")
+          .withColumnRenamed("fold", "outer_home").cache())
     keys = sorted({c for ks, _, _ in presets.ENCODER_SPECS for c in ks})
     ctx_cols = ["damage", "power", "kilometer"]
     base = tr.select("SaleID", "price", "price_bin", "outer_home", *keys,
                      F.col("notRepairedDamage").alias("damage"), "power", "kilometer")
     outer_train = (base.select("*", encode.served_folds("outer_home", k).alias("outer_fold"))
                    .withColumn("__stratum", F.col("outer_fold") * 100 + F.coalesce(F.col("price_bin"), F.lit(99))))
+    # Every key set's statistics read this table, so it is computed once.
     outer_train = (splits.stratified_folds(outer_train, "SaleID", "__stratum", k, seed, purpose="inner")
-                   .withColumnRenamed("fold", "inner_fold").drop("__stratum"))
+                   .withColumnRenamed("fold", "inner_fold").drop("__stratum").cache())
     valid = base.withColumn("outer_fold", F.col("outer_home")).withColumn("role", F.lit("valid"))
     test_rows = (te.select("SaleID", *keys, F.col("notRepairedDamage").alias("damage"), "power", "kilometer")
                  .select("*", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("outer_fold"))

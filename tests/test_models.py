@@ -72,3 +72,24 @@ def test_network_learns_and_seed_mean_is_no_worse(spark, data_dir):
         price = p["price"].to_numpy()
     assert min(maes) <= 0.75 * _median_mae(fit, valid)
     assert np.abs(price - np.mean(preds, axis=0)).mean() <= np.mean(maes) + 1e-9
+
+
+def test_network_ensemble_jobs_run_end_to_end(spark, small_dir):
+    import tempfile
+
+    from pricewright import presets
+    from pricewright.plans import neural as jobs
+
+    cfg = neural.MLPConfig(hidden=(32, 16), epochs=4, patience=2, lr=3e-3)
+    out = jobs.mlp_seed_ensemble_job(spark, small_dir, k=2, seeds=2, cfg=cfg,
+                                     out_dir=tempfile.mkdtemp(prefix="mlp-ens-"))
+    test_ids = common.test(spark, small_dir).select("SaleID").distinct().count()
+    rows = out.collect()
+    assert len(rows) == test_ids and min(r.price for r in rows) >= 1.0
+    configs = [(n, (32, 16), d, lr, off) for n, _, d, lr, off in presets.MLP_CONFIGS[:2]]
+    work = tempfile.mkdtemp(prefix="nested-mlp-")
+    out = jobs.nested_encoding_mlp_job(spark, small_dir, k=2, configs=configs, base=cfg, out_dir=work)
+    rows = out.collect()
+    assert len(rows) == test_ids and min(r.price for r in rows) >= 1.0
+    board = {r.entry: r.mae for r in spark.read.parquet(f"{work}/leaderboard").collect()}
+    assert board["blend"] <= min(board[n] for n, *_ in configs) + 1e-9
