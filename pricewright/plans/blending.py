@@ -160,3 +160,41 @@ def blend_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     design.unpersist()
     board = spark.createDataFrame([(e[0], m) for e, m in zip(entries, maes)], "entry string, mae double")
     return board.withColumn("rank", F.row_number().over(Window.orderBy("mae", "entry")).cast("int"))
+
+
+def fold_stability_report(spark: SparkSession, root: str) -> DataFrame:
+    """How stable each base model's out-of-fold error is across folds.
+
+    Per model: its overall MAE, the mean, spread (sample std, min, max,
+    range) of its per-fold MAEs, and how often the folds agree with the
+    overall ranking: the share of folds where the model holds its overall
+    rank, and the folds it wins.  Predictions are floored at 1; ranks break
+    ties by model name.  The per-fold table has one row per (model, fold).
+    """
+    rows = (common.predictions(spark, root)
+            .where((F.col("split") == "oof") & F.col("price").isNotNull() & F.col("prediction").isNotNull())
+            .select("model", "fold", F.abs(F.col("price") - X.floor_at("prediction")).alias("err")))
+    per = rows.groupBy("model", "fold").agg(F.avg("err").alias("mae"))
+    overall = rows.groupBy("model").agg(F.avg("err").alias("overall_mae"))
+    overall = overall.withColumn("overall_rank", F.row_number().over(Window.orderBy("overall_mae", "model")))
+    ranked = (per.withColumn("fold_rank", F.row_number().over(Window.partitionBy("fold").orderBy("mae", "model")))
+              .join(overall, "model"))
+    return ranked.groupBy("model", "overall_mae").agg(
+        F.count(F.lit(1)).alias("folds"), F.avg("mae").alias("mean_fold_mae"),
+        F.stddev_samp("mae").alias("fold_mae_std"), F.min("mae").alias("min_fold_mae"),
+        F.max("mae").alias("max_fold_mae"), (F.max("mae") - F.min("mae")).alias("fold_mae_range"),
+        F.avg((F.col("fold_rank") == F.col("overall_rank")).cast("double")).alias("rank_agreement"),
+        F.count_if(F.col("fold_rank") == 1).alias("folds_won"))
+
+
+FOLD_STABILITY_REPORT_SQL = """WITH r AS (SELECT model, fold, abs(price - greatest(prediction, 1.0)) AS err
+    FROM member_predictions WHERE split = 'oof' AND price IS NOT NULL AND prediction IS NOT NULL),
+p AS (SELECT model, fold, avg(err) AS mae FROM r GROUP BY model, fold),
+o AS (SELECT model, avg(err) AS overall_mae FROM r GROUP BY model),
+orank AS (SELECT *, row_number() OVER (ORDER BY overall_mae, model) AS overall_rank FROM o),
+k AS (SELECT p.*, row_number() OVER (PARTITION BY fold ORDER BY mae, model) AS fold_rank,
+    orank.overall_mae, orank.overall_rank FROM p JOIN orank USING (model))
+SELECT model, overall_mae, count(*)::BIGINT AS folds, avg(mae) AS mean_fold_mae, stddev_samp(mae) AS fold_mae_std,
+    min(mae) AS min_fold_mae, max(mae) AS max_fold_mae, max(mae) - min(mae) AS fold_mae_range,
+    avg(CASE WHEN fold_rank = overall_rank THEN 1.0 ELSE 0.0 END) AS rank_agreement,
+    count(*) FILTER (WHERE fold_rank = 1)::BIGINT AS folds_won FROM k GROUP BY model, overall_mae"""

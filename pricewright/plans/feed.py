@@ -1,13 +1,14 @@
 """Jobs over the listing change feed, read as a stream with exactly-once sinks.
 
-Each job runs its stream to the end of the available input (restartable
-from its checkpoint) and returns the resulting table.  Work folders are
-fresh subfolders of the session's checkpoint folder unless given.
+Each streaming job runs its stream to the end of the available input
+(restartable from its checkpoint) and returns the resulting table.  Work
+folders are fresh subfolders of the session's checkpoint folder unless
+given.  The regional change report reads the feed table as one batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.plans import common
@@ -178,3 +179,42 @@ def feed_listing_scoring(spark: SparkSession, root: str, work: str | None = None
 
     S.run_stream(S.read_feed_stream(spark, root), f"{work}/checkpoint", apply)
     return S.read_current(spark, scores).select("SaleID", "predicted_price")
+
+
+def feed_listing_changes_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Per region and event day: new listings, revisions and price cuts in the change feed.
+
+    Exact re-deliveries collapse first.  A listing's versions are ordered by
+    event time (then arrival time and price); its first version counts as a
+    new listing on its event day, and every later-made record as a revision.
+    A revision is a price cut when its price is below the latest earlier
+    known price of the listing; ``mean_cut_share`` is the average relative
+    size of those cuts.  Each window spans one listing's few records.
+    """
+    records = common.feed(spark, root).where(F.col("SaleID").isNotNull()).dropDuplicates()
+    order = Window.partitionBy("SaleID").orderBy("event_time", "received_at", "price")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = (records.select("SaleID", "regionCode", "price", "event_time", "received_at")
+               .withColumn("version", F.row_number().over(order))
+               .withColumn("first_time", F.min("event_time").over(Window.partitionBy("SaleID")))
+               .withColumn("prev_price", F.last("price", ignorenulls=True).over(earlier)))
+    revision = F.col("event_time") > F.col("first_time")
+    cut = revision & (F.col("price") < F.col("prev_price"))
+    return (flagged.groupBy("regionCode", F.to_date("event_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("version") == 1).alias("new_listings"),
+                 F.count_if(revision).alias("revisions"), F.count_if(cut).alias("price_cuts"),
+                 F.avg(F.when(cut, (F.col("prev_price") - F.col("price")) / F.col("prev_price"))).alias("mean_cut_share")))
+
+
+FEED_LISTING_CHANGES_BY_REGION_SQL = """WITH d AS (SELECT DISTINCT * FROM car_feed WHERE SaleID IS NOT NULL),
+f AS (SELECT regionCode, price, event_time,
+    row_number() OVER (PARTITION BY SaleID ORDER BY event_time, received_at, price NULLS FIRST) AS version,
+    min(event_time) OVER (PARTITION BY SaleID) AS first_time,
+    last_value(price IGNORE NULLS) OVER (PARTITION BY SaleID ORDER BY event_time, received_at, price NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_price FROM d),
+c AS (SELECT *, event_time > first_time AS revision, event_time > first_time AND price < prev_price AS cut FROM f)
+SELECT regionCode, (event_time AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS records,
+    count(*) FILTER (WHERE version = 1)::BIGINT AS new_listings, count(*) FILTER (WHERE revision)::BIGINT AS revisions,
+    count(*) FILTER (WHERE cut)::BIGINT AS price_cuts,
+    avg(CASE WHEN cut THEN (prev_price - price)::DOUBLE / prev_price END) AS mean_cut_share
+FROM c GROUP BY regionCode, day"""

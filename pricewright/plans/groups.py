@@ -249,3 +249,97 @@ ba AS (SELECT brand, car_age_year, avg(power) AS ba_power_mean, avg(kilometer) A
 SELECT te.SaleID, brand_dmg_rate, bm_power_mean, bm_kilometer_mean, ba_power_mean, ba_kilometer_mean
 FROM te LEFT JOIN r ON te.brand = r.brand LEFT JOIN bm ON te.brand = bm.brand AND te.model = bm.model
 LEFT JOIN ba ON te.brand = ba.brand AND te.car_age_year = ba.car_age_year"""
+
+
+# Key sets whose plain (unsmoothed, in-sample) mean encoding is checked for
+# target leakage; `name` is the very skewed car-name code.
+LEAKAGE_KEY_SETS = [
+    ("brand", ["brand"]),
+    ("model", ["model"]),
+    ("bodyType", ["bodyType"]),
+    ("regionCode", ["regionCode"]),
+    ("name", ["name"]),
+    ("brand_model", ["brand", "model"]),
+]
+
+
+def _group_key(cols) -> F.Column:
+    """One text key per key set; null when any key column is null."""
+    text = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+    present = F.lit(True)
+    for c in cols:
+        present = present & F.col(c).isNotNull()
+    return F.when(present, text)
+
+
+def encoding_leakage_check(spark: SparkSession, root: str, k: int = 5, seed: int = 42,
+                           key_sets=LEAKAGE_KEY_SETS) -> DataFrame:
+    """How much a plain group-mean price encoding leaks its own target, per key set.
+
+    In-fold: each row is scored with the mean price of its group over all
+    training rows, its own row included.  Out-of-fold: with the mean of its
+    group over the other folds (price-decile stratified folds).  Null or
+    unseen keys take the matching global mean.  ``leak`` is the out-of-fold
+    MAE minus the in-fold MAE: large for keys with many small groups, whose
+    in-sample mean mostly repeats the row's own price.
+
+    Means combine from per-fold partial sums, so each key set costs one
+    aggregation to (key, fold) and no per-fold copies of the rows.
+    """
+    df = common.train(spark, root).where(F.col("price").isNotNull())
+    edges = splits.quantile_edges(df, "price", 10)
+    cols = sorted({c for _, ks in key_sets for c in ks})
+    binned = df.select("SaleID", "price", *cols, splits.quantile_bin("price", edges).alias("price_bin"))
+    folded = splits.stratified_folds(binned, "SaleID", "price_bin", k, seed)
+    y = F.col("price").cast("double")
+    entries = F.array(*[F.struct(F.lit(name).alias("key_set"), _group_key(ks).alias("key"))
+                        for name, ks in key_sets])
+    long = folded.select("fold", y.alias("y"), F.explode(entries).alias("e")).select("e.key_set", "e.key", "fold", "y")
+    per_fold = (long.where(F.col("key").isNotNull()).groupBy("key_set", "key", "fold")
+                .agg(F.sum("y").alias("s"), F.count(F.lit(1)).alias("n")))
+    totals = per_fold.groupBy("key_set", "key").agg(F.sum("s").alias("all_s"), F.sum("n").alias("all_n"))
+    stats = per_fold.join(totals, ["key_set", "key"]).select(
+        "key_set", "key", "fold", (F.col("all_s") / F.col("all_n")).alias("in_mean"),
+        F.when(F.col("all_n") > F.col("n"),
+               (F.col("all_s") - F.col("s")) / (F.col("all_n") - F.col("n"))).alias("oof_mean"))
+    fold_sums = folded.groupBy("fold").agg(F.sum(y).alias("fs"), F.count(F.lit(1)).alias("fn"))
+    everything = fold_sums.agg(F.sum("fs").alias("ts"), F.sum("fn").alias("tn"))
+    # One row per fold: the table has k rows whatever the data size.
+    globals_ = F.broadcast(fold_sums.crossJoin(everything).select(
+        "fold", (F.col("ts") / F.col("tn")).alias("g_in"),
+        F.when(F.col("tn") > F.col("fn"), (F.col("ts") - F.col("fs")) / (F.col("tn") - F.col("fn"))).alias("g_oof")))
+    scored = (long.join(stats, ["key_set", "key", "fold"], "left").join(globals_, "fold")
+              .select("key_set", "key", "y",
+                      F.abs(F.col("y") - F.coalesce("in_mean", "g_in")).alias("in_err"),
+                      F.abs(F.col("y") - F.coalesce("oof_mean", "g_oof")).alias("oof_err")))
+    out = scored.groupBy("key_set").agg(
+        F.count_distinct("key").alias("groups"), F.count(F.lit(1)).alias("rows"),
+        F.avg("in_err").alias("in_fold_mae"), F.avg("oof_err").alias("out_of_fold_mae"))
+    return out.withColumn("leak", F.col("out_of_fold_mae") - F.col("in_fold_mae"))
+
+
+def _leakage_sql() -> str:
+    from pricewright.plans.sampling import STRATIFIED_FOLD_ASSIGNMENT_SQL
+    parts = []
+    for name, ks in LEAKAGE_KEY_SETS:
+        present = " AND ".join(f"{c} IS NOT NULL" for c in ks)
+        text = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in ks)
+        parts.append(f"SELECT '{name}' AS key_set, CASE WHEN {present} THEN {text} END AS key, fold, "
+                     f"price::DOUBLE AS y FROM f")
+    return f"""WITH a AS ({STRATIFIED_FOLD_ASSIGNMENT_SQL}),
+f AS (SELECT t.*, a.fold FROM car_train t JOIN a USING (SaleID) WHERE t.price IS NOT NULL),
+l AS ({union_all(parts)}),
+pf AS (SELECT key_set, key, fold, sum(y) AS s, count(*) AS n FROM l WHERE key IS NOT NULL GROUP BY ALL),
+st AS (SELECT key_set, key, fold, sum(s) OVER w / sum(n) OVER w AS in_mean,
+    CASE WHEN sum(n) OVER w > n THEN (sum(s) OVER w - s) / (sum(n) OVER w - n) END AS oof_mean
+    FROM pf WINDOW w AS (PARTITION BY key_set, key)),
+g AS (SELECT fold, (SELECT avg(price) FROM f) AS g_in,
+    (SELECT avg(price) FROM f f2 WHERE f2.fold <> f1.fold) AS g_oof FROM (SELECT DISTINCT fold FROM f) f1),
+sc AS (SELECT l.key_set, l.key, abs(l.y - coalesce(st.in_mean, g.g_in)) AS in_err,
+    abs(l.y - coalesce(st.oof_mean, g.g_oof)) AS oof_err
+    FROM l LEFT JOIN st USING (key_set, key, fold) JOIN g USING (fold))
+SELECT key_set, count(DISTINCT key)::BIGINT AS groups, count(*)::BIGINT AS rows, avg(in_err) AS in_fold_mae,
+    avg(oof_err) AS out_of_fold_mae, avg(oof_err) - avg(in_err) AS leak FROM sc GROUP BY key_set"""
+
+
+ENCODING_LEAKAGE_CHECK_SQL = _leakage_sql()
