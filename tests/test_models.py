@@ -93,3 +93,33 @@ def test_network_ensemble_jobs_run_end_to_end(spark, small_dir):
     assert len(rows) == test_ids and min(r.price for r in rows) >= 1.0
     board = {r.entry: r.mae for r in spark.read.parquet(f"{work}/leaderboard").collect()}
     assert board["blend"] <= min(board[n] for n, *_ in configs) + 1e-9
+
+
+def test_network_validates_once_per_round(spark, small_dir):
+    df = tree_jobs.basic_table(common.train(spark, small_dir))
+    fit, valid = tree_jobs.holdout_parts(df, 0.25, 42)
+    cfg = neural.MLPConfig(hidden=(16, 8), epochs=10, patience=100, lr=3e-3, sync_every=4)
+    model = neural.fit_mlp(fit, valid, tree_jobs.basic_features(df), cfg)
+    # Rounds of 4, 4 and 2 epochs; the model is validated after each one.
+    assert [e for e, _ in model.history] == [4, 8, 10]
+    assert all(np.isfinite(m) and m > 0 for _, m in model.history)
+
+
+def test_concurrent_fits_keep_task_order_and_raise(spark):
+    import time
+
+    out = common.run_concurrently(spark, [(lambda i=i: (time.sleep(0.05 * (5 - i)), i)[1]) for i in range(5)])
+    assert out == list(range(5))
+
+    def broken():
+        raise ValueError("fit failed")
+
+    with pytest.raises(ValueError):
+        common.run_concurrently(spark, [lambda: 1, broken])
+
+
+def test_member_output_marker(spark, tmp_path):
+    path = str(tmp_path / "member")
+    assert not common.output_done(spark, path)
+    spark.range(3).write.parquet(path)
+    assert common.output_done(spark, path)
