@@ -198,3 +198,55 @@ SELECT model, overall_mae, count(*)::BIGINT AS folds, avg(mae) AS mean_fold_mae,
     min(mae) AS min_fold_mae, max(mae) AS max_fold_mae, max(mae) - min(mae) AS fold_mae_range,
     avg(CASE WHEN fold_rank = overall_rank THEN 1.0 ELSE 0.0 END) AS rank_agreement,
     count(*) FILTER (WHERE fold_rank = 1)::BIGINT AS folds_won FROM k GROUP BY model, overall_mae"""
+
+
+def ensemble_member_correlation(spark: SparkSession, root: str, members=M) -> DataFrame:
+    """Pairwise Pearson correlation of the base models' out-of-fold residuals.
+
+    Residuals are price minus the prediction floored at 1.  Weakly
+    correlated members are the ones a blend can gain from; ``pair_mean_mae``
+    is the MAE of the pair's plain mean next to each member's own MAE.
+    Each listing's predictions are pivoted onto one row (one column per
+    member, copies averaged), so no pairs of rows are formed; the price is
+    taken from any of the listing's out-of-fold rows that carries it.
+    """
+    oof = common.predictions(spark, root).where((F.col("split") == "oof") & F.col("prediction").isNotNull())
+    wide = (oof.groupBy("SaleID")
+            .agg(F.max("price").cast("double").alias("price"),
+                 *[F.avg(F.when(F.col("model") == m, X.floor_at("prediction"))).alias(m) for m in members])
+            .where(F.col("price").isNotNull()))
+    pairs = [(a, b) for i, a in enumerate(members) for b in members[i + 1:]]
+    aggs = []
+    for i, (a, b) in enumerate(pairs):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        ra, rb = F.col("price") - F.col(a), F.col("price") - F.col(b)
+        aggs += [F.count_if(both).alias(f"n{i}"),
+                 F.corr(F.when(both, ra), F.when(both, rb)).alias(f"r{i}"),
+                 F.avg(F.when(both, F.abs(ra))).alias(f"ma{i}"), F.avg(F.when(both, F.abs(rb))).alias(f"mb{i}"),
+                 F.avg(F.when(both, F.abs(F.col("price") - (F.col(a) + F.col(b)) / 2))).alias(f"mm{i}")]
+    row = wide.agg(*aggs)
+    entries = F.array(*[F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"),
+                                 F.col(f"n{i}").alias("listings"), F.col(f"r{i}").alias("residual_corr"),
+                                 F.col(f"ma{i}").alias("mae_a"), F.col(f"mb{i}").alias("mae_b"),
+                                 F.col(f"mm{i}").alias("pair_mean_mae")) for i, (a, b) in enumerate(pairs)])
+    return row.select(F.explode(entries).alias("e")).select("e.*")
+
+
+def _member_correlation_sql() -> str:
+    cols = ", ".join(f"avg(greatest(prediction, 1.0)) FILTER (WHERE model = '{m}') AS {m}" for m in M)
+    parts = []
+    for i, a in enumerate(M):
+        for b in M[i + 1:]:
+            parts.append(f"""SELECT '{a}' AS model_a, '{b}' AS model_b,
+    count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)::BIGINT AS listings,
+    corr(CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN price - {a} END,
+         CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN price - {b} END) AS residual_corr,
+    avg(CASE WHEN {b} IS NOT NULL THEN abs(price - {a}) END) AS mae_a,
+    avg(CASE WHEN {a} IS NOT NULL THEN abs(price - {b}) END) AS mae_b,
+    avg(abs(price - ({a} + {b}) / 2)) AS pair_mean_mae FROM w""")
+    return (f"WITH w AS (SELECT SaleID, max(price)::DOUBLE AS price, {cols} FROM member_predictions "
+            f"WHERE split = 'oof' AND prediction IS NOT NULL GROUP BY SaleID HAVING max(price) IS NOT NULL)\n"
+            + common.union_all(parts))
+
+
+ENSEMBLE_MEMBER_CORRELATION_SQL = _member_correlation_sql()
