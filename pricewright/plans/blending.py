@@ -250,3 +250,41 @@ def _member_correlation_sql() -> str:
 
 
 ENSEMBLE_MEMBER_CORRELATION_SQL = _member_correlation_sql()
+
+
+def price_residual_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-fold error of each base model per brand and power class.
+
+    Per (model, brand, power class): listings, MAE of the floored
+    prediction and the mean residual (price minus prediction; positive
+    means the model prices the segment too low).  Copies of a prediction
+    row are averaged; the price is taken from any of the listing's
+    out-of-fold rows that carries it.  Predictions whose listing is not in
+    the training table are kept, with a null brand and class.  Power is
+    cleaned as in the recipes (zero unknown, capped, median-filled).
+    """
+    from pricewright.operators import clean
+    seg = clean.clean_power(common.train(spark, root)).select(
+        "SaleID", "brand", X.bucket_power("power").alias("power_bucket"))
+    per = (common.predictions(spark, root).where((F.col("split") == "oof") & F.col("prediction").isNotNull())
+           .groupBy("SaleID", "model").agg(F.max("price").alias("p"), F.avg(X.floor_at("prediction")).alias("pred"))
+           .withColumn("price", F.max("p").over(Window.partitionBy("SaleID")).cast("double"))
+           .where(F.col("price").isNotNull()))
+    err = F.col("price") - F.col("pred")
+    return (per.join(seg, "SaleID", "left").groupBy("model", "brand", "power_bucket")
+            .agg(F.count(F.lit(1)).alias("listings"), F.avg(F.abs(err)).alias("mae"),
+                 F.avg(err).alias("mean_residual")))
+
+
+def _segment_sql() -> str:
+    from pricewright.plans.features import POWER_BUCKETS_SQL
+    return f"""WITH seg AS (SELECT b.SaleID, t.brand, b.power_bucket FROM ({POWER_BUCKETS_SQL}) b JOIN car_train t USING (SaleID)),
+pm AS (SELECT SaleID, model, max(price) AS p, avg(greatest(prediction, 1.0)) AS pred FROM member_predictions
+    WHERE split = 'oof' AND prediction IS NOT NULL GROUP BY SaleID, model),
+pp AS (SELECT *, (max(p) OVER (PARTITION BY SaleID))::DOUBLE AS price FROM pm)
+SELECT model, brand, power_bucket, count(*)::BIGINT AS listings, avg(abs(price - pred)) AS mae,
+    avg(price - pred) AS mean_residual FROM pp LEFT JOIN seg USING (SaleID) WHERE price IS NOT NULL
+GROUP BY model, brand, power_bucket"""
+
+
+PRICE_RESIDUAL_BY_SEGMENT_SQL = _segment_sql()
