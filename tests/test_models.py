@@ -123,3 +123,15 @@ def test_member_output_marker(spark, tmp_path):
     assert not common.output_done(spark, path)
     spark.range(3).write.parquet(path)
     assert common.output_done(spark, path)
+
+
+def test_network_state_reduction_tree(spark, small_dir):
+    df = tree_jobs.basic_table(common.train(spark, small_dir))
+    fit, valid = tree_jobs.holdout_parts(df, 0.25, 42)
+    # 40 partitions reduce through groups of at most 16 before the driver.
+    cfg = neural.MLPConfig(hidden=(8,), epochs=2, patience=5, lr=3e-3, batch=16, partitions=40, sync_every=1)
+    model = neural.fit_mlp(fit, valid, tree_jobs.basic_features(df), cfg)
+    assert [e for e, _ in model.history] == [1, 2]
+    assert all(np.isfinite(m) for _, m in model.history)
+    summed = neural._sum_states([neural._weighted([np.ones(2)], [], [], [], 3, n) for n in (2, 5)])
+    assert np.allclose(summed[0][0], 7.0) and summed[4] == 21
