@@ -29,16 +29,23 @@ def union_all(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+# Session setting: how many model fits may run at once (each caches its own rows).
+CONCURRENT_FITS_KEY = "pricewright.concurrentFits"
+
+
 def run_concurrently(spark: SparkSession, tasks) -> list:
     """Run independent model fits as concurrent Spark jobs; results come back in order.
 
     A single fit keeps only a few partitions busy per job (a boosting level,
     a network round), so ensemble members run side by side to fill the
-    cluster's cores.  Each task is a zero-argument callable; the first
-    failure is raised.
+    cluster's cores.  Every running fit caches its own training rows, so
+    the width is bounded: ``pricewright.concurrentFits`` if set, else half
+    the default parallelism, at most 8.  Each task is a zero-argument
+    callable; the first failure is raised.
     """
     tasks = list(tasks)
-    width = min(len(tasks), max(1, spark.sparkContext.defaultParallelism // 2))
+    setting = int(spark.conf.get(CONCURRENT_FITS_KEY, "0") or 0)
+    width = min(len(tasks), setting or min(8, max(1, spark.sparkContext.defaultParallelism // 2)))
     if width <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(width) as pool:

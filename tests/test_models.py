@@ -135,3 +135,20 @@ def test_network_state_reduction_tree(spark, small_dir):
     assert all(np.isfinite(m) for _, m in model.history)
     summed = neural._sum_states([neural._weighted([np.ones(2)], [], [], [], 3, n) for n in (2, 5)])
     assert np.allclose(summed[0][0], 7.0) and summed[4] == 21
+
+
+def test_concurrent_fit_width_setting(spark):
+    import threading
+
+    seen = set()
+
+    def task():
+        seen.add(threading.get_ident())
+        return 1
+
+    spark.conf.set(common.CONCURRENT_FITS_KEY, "1")
+    try:
+        assert common.run_concurrently(spark, [task] * 4) == [1] * 4
+        assert seen == {threading.get_ident()}
+    finally:
+        spark.conf.unset(common.CONCURRENT_FITS_KEY)
