@@ -127,3 +127,60 @@ def test_boxcox_lambda_maximises_likelihood(spark, data_dir):
 def test_sample_rows_unique(spark, data_dir):
     rows = sampling.listing_sample(spark, data_dir).collect()
     assert len({r.SaleID for r in rows}) == len(rows) == min(5000, common.train(spark, data_dir).count())
+
+
+def _brute_nested(train, evals, alpha, min_std):
+    """Row-by-row nested encoding of one key ('brand') with pandas, for comparison."""
+    import pandas as pd
+
+    def stats(rows, gm, gmed, gsd):
+        n = len(rows)
+        if n == 0:
+            return gm, gmed, gsd, 0.0, 0.0
+        std = rows.std(ddof=1) if n >= min_std else gsd
+        return (rows.sum() + alpha * gm) / (n + alpha), rows.median(), std, float(n), math.log1p(n)
+
+    out_tr, out_ev = {}, {}
+    for o, part in train.groupby("outer_fold"):
+        y = part["price"].dropna()
+        gm, gmed, gsd = y.mean(), y.median(), y.std(ddof=1)
+        for r in part.itertuples():
+            if pd.isna(r.brand):
+                out_tr[(r.SaleID, o)] = (gm, gmed, gsd, 0.0, 0.0)
+                continue
+            same = part[(part["brand"] == r.brand) & (part["inner_fold"] != r.inner_fold)]["price"].dropna()
+            out_tr[(r.SaleID, o)] = stats(same, gm, gmed, gsd)
+        for r in evals[evals["outer_fold"] == o].itertuples():
+            same = part[part["brand"] == r.brand]["price"].dropna() if not pd.isna(r.brand) else y.iloc[:0]
+            out_ev[(r.SaleID, o)] = stats(same, gm, gmed, gsd)
+    return out_tr, out_ev
+
+
+def test_nested_encoding_matches_brute_force(spark):
+    import pandas as pd
+
+    rng = np.random.default_rng(5)
+    # Made-up listings: two outer folds, three inner folds, a null brand, a
+    # brand seen only in evaluation rows and a group of one row.
+    rows = []
+    for i in range(60):
+        brand = [1, 1, 1, 2, 2, 3, None][i % 7]
+        rows.append((i, i % 2, int(rng.integers(0, 3)), brand, float(rng.integers(100, 3000))))
+    rows.append((60, 0, 1, 9, 500.0))
+    train = pd.DataFrame(rows, columns=["SaleID", "outer_fold", "inner_fold", "brand", "price"])
+    evals = pd.DataFrame([(100 + j, j % 2, [1, 2, 3, 4, None, 9][j % 6]) for j in range(12)],
+                         columns=["SaleID", "outer_fold", "brand"])
+    sdf_tr = spark.createDataFrame(train.astype(object).where(train.notna(), None),
+                                   "SaleID long, outer_fold int, inner_fold int, brand long, price double")
+    sdf_ev = spark.createDataFrame(evals.astype(object).where(evals.notna(), None),
+                                   "SaleID long, outer_fold int, brand long")
+    spec = [(["brand"], "b", ["mean", "median", "std"])]
+    enc_tr, enc_ev = encode.nested_encode(sdf_tr, sdf_ev, spec, k=3, alpha=2.0, min_std_count=3)
+    want_tr, want_ev = _brute_nested(train, evals, 2.0, 3)
+    cols = ["b_mean", "b_median", "b_std", "b_count", "b_log_count"]
+    for got, want in ((enc_tr, want_tr), (enc_ev, want_ev)):
+        found = {(r.SaleID, r.outer_fold): tuple(r[c] for c in cols) for r in got.collect()}
+        assert set(found) == set(want)
+        for key, values in want.items():
+            for a, b in zip(found[key], values):
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (key, found[key], values)
