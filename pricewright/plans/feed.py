@@ -218,3 +218,31 @@ SELECT regionCode, (event_time AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGIN
     count(*) FILTER (WHERE cut)::BIGINT AS price_cuts,
     avg(CASE WHEN cut THEN (prev_price - price)::DOUBLE / prev_price END) AS mean_cut_share
 FROM c GROUP BY regionCode, day"""
+
+
+def feed_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly median asking price per brand in the feed, next to the brand's median sale price.
+
+    Exact re-deliveries collapse first; every priced record (each version
+    of a listing) counts.  Weeks start on Monday (UTC).  ``asking_to_sale``
+    is the weekly median asking price over the median sale price of the
+    brand's labelled listings; it is null for brands without sales.
+    """
+    asks = (common.feed(spark, root).dropDuplicates().where(F.col("price").isNotNull())
+            .groupBy("brand", F.to_date(F.date_trunc("week", "event_time")).alias("week"))
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.median(F.col("price").cast("double")).alias("median_asking_price")))
+    sales = (common.train(spark, root).where(F.col("price").isNotNull() & F.col("brand").isNotNull())
+             .groupBy("brand").agg(F.median(F.col("price").cast("double")).alias("median_sale_price")))
+    return (asks.join(sales, "brand", "left")
+            .withColumn("asking_to_sale", F.try_divide(F.col("median_asking_price"), F.col("median_sale_price"))))
+
+
+FEED_PRICE_DRIFT_SQL = """WITH a AS (SELECT brand, date_trunc('week', event_time AT TIME ZONE 'UTC')::DATE AS week,
+    count(*)::BIGINT AS records, median(price::DOUBLE) AS median_asking_price
+    FROM (SELECT DISTINCT * FROM car_feed) WHERE price IS NOT NULL GROUP BY ALL),
+s AS (SELECT brand, median(price::DOUBLE) AS median_sale_price FROM car_train
+    WHERE price IS NOT NULL AND brand IS NOT NULL GROUP BY brand)
+SELECT a.brand, week, records, median_asking_price, median_sale_price,
+    CASE WHEN median_sale_price <> 0 THEN median_asking_price / median_sale_price END AS asking_to_sale
+FROM a LEFT JOIN s ON a.brand = s.brand"""
