@@ -246,3 +246,37 @@ s AS (SELECT brand, median(price::DOUBLE) AS median_sale_price FROM car_train
 SELECT a.brand, week, records, median_asking_price, median_sale_price,
     CASE WHEN median_sale_price <> 0 THEN median_asking_price / median_sale_price END AS asking_to_sale
 FROM a LEFT JOIN s ON a.brand = s.brand"""
+
+
+def feed_stale_listings(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
+    """Per region: listings with no new version for ``days`` days at the end of the feed.
+
+    The end of the feed is its latest event time.  A listing is stale when
+    its newest version was made more than ``days`` days before that;
+    ``median_stale_price`` is the median of the stale listings' last known
+    asking prices (versions sent without a price are skipped).  One
+    aggregation per listing, then one per region.
+    """
+    records = common.feed(spark, root).where(F.col("SaleID").isNotNull())
+    # The feed's end is one scalar, read once.
+    feed_end = records.agg(F.max("event_time")).first()[0]
+    cutoff = F.lit(feed_end).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
+    last_priced = F.when(F.col("price").isNotNull(), F.struct("event_time", "received_at", "price"))
+    listings = (records.groupBy("SaleID")
+                .agg(F.max("regionCode").alias("regionCode"), F.max("event_time").alias("last_event"),
+                     F.max(last_priced).alias("lp"))
+                .withColumn("stale", F.col("last_event") < cutoff))
+    return (listings.groupBy("regionCode")
+            .agg(F.count(F.lit(1)).alias("listings"), F.count_if("stale").alias("stale_listings"),
+                 F.median(F.when(F.col("stale"), F.col("lp.price").cast("double"))).alias("median_stale_price"))
+            .withColumn("stale_share", F.col("stale_listings") / F.col("listings")))
+
+
+FEED_STALE_LISTINGS_SQL = """WITH r AS (SELECT * FROM car_feed WHERE SaleID IS NOT NULL),
+e AS (SELECT max(event_time) AS feed_end FROM r),
+l AS (SELECT SaleID, max(regionCode) AS regionCode, max(event_time) AS last_event,
+    arg_max(price, (event_time, received_at, price)) FILTER (WHERE price IS NOT NULL) AS last_price FROM r GROUP BY SaleID),
+s AS (SELECT l.*, last_event < feed_end - INTERVAL 14 DAY AS stale FROM l, e)
+SELECT regionCode, count(*)::BIGINT AS listings, count(*) FILTER (WHERE stale)::BIGINT AS stale_listings,
+    median(CASE WHEN stale THEN last_price::DOUBLE END) AS median_stale_price,
+    (count(*) FILTER (WHERE stale))::DOUBLE / count(*) AS stale_share FROM s GROUP BY regionCode"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright import functions as X
@@ -303,9 +303,11 @@ def encoding_leakage_check(spark: SparkSession, root: str, k: int = 5, seed: int
         F.when(F.col("all_n") > F.col("n"),
                (F.col("all_s") - F.col("s")) / (F.col("all_n") - F.col("n"))).alias("oof_mean"))
     fold_sums = folded.groupBy("fold").agg(F.sum(y).alias("fs"), F.count(F.lit(1)).alias("fn"))
-    everything = fold_sums.agg(F.sum("fs").alias("ts"), F.sum("fn").alias("tn"))
-    # One row per fold: the table has k rows whatever the data size.
-    globals_ = F.broadcast(fold_sums.crossJoin(everything).select(
+    # One row per fold: the table has k rows whatever the data size, so a
+    # window over all of it is cheap.
+    every = Window.partitionBy(F.lit(0))
+    totals = fold_sums.select("fold", "fs", "fn", F.sum("fs").over(every).alias("ts"), F.sum("fn").over(every).alias("tn"))
+    globals_ = F.broadcast(totals.select(
         "fold", (F.col("ts") / F.col("tn")).alias("g_in"),
         F.when(F.col("tn") > F.col("fn"), (F.col("ts") - F.col("fs")) / (F.col("tn") - F.col("fn"))).alias("g_oof")))
     scored = (long.join(stats, ["key_set", "key", "fold"], "left").join(globals_, "fold")
