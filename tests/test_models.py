@@ -152,3 +152,25 @@ def test_concurrent_fit_width_setting(spark):
         assert seen == {threading.get_ident()}
     finally:
         spark.conf.unset(common.CONCURRENT_FITS_KEY)
+
+
+def test_cross_fit_rerun_skips_finished_members(spark, small_dir, tmp_path, monkeypatch):
+    from pricewright.operators import splits
+
+    df = tree_jobs.basic_table(common.train(spark, small_dir))
+    tr = splits.stratified_folds(df.withColumn("stratum", F.lit(0)), "SaleID", "stratum", 2, 42)
+    te = tree_jobs.basic_table(common.test(spark, small_dir), fit_on=common.train(spark, small_dir))
+    members = [("tiny", trees.TreeSettings(loss="squared", target="log1p", max_iter=2, depth=2))]
+    names = tree_jobs.basic_features(df)
+    feats = lambda d: names
+    out = str(tmp_path / "fit")
+    oof_path, test_path = tree_jobs.cross_fit(tr, te, members, feats, [], out, k=2, rounds=2)
+    first = spark.read.parquet(oof_path).count()
+
+    def refit(*args, **kwargs):
+        raise AssertionError("a finished member was fitted again")
+
+    monkeypatch.setattr(trees, "fit_price_model", refit)
+    tree_jobs.cross_fit(tr, te, members, feats, [], out, k=2, rounds=2)
+    assert spark.read.parquet(oof_path).count() == first == tr.count()
+    assert {r.fold for r in spark.read.parquet(test_path).select("fold").distinct().collect()} == {0, 1}
