@@ -280,3 +280,34 @@ s AS (SELECT l.*, last_event < feed_end - INTERVAL 14 DAY AS stale FROM l, e)
 SELECT regionCode, count(*)::BIGINT AS listings, count(*) FILTER (WHERE stale)::BIGINT AS stale_listings,
     median(CASE WHEN stale THEN last_price::DOUBLE END) AS median_stale_price,
     (count(*) FILTER (WHERE stale))::DOUBLE / count(*) AS stale_share FROM s GROUP BY regionCode"""
+
+
+def feed_price_cut_alerts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every price cut in the feed, as an alert raised when the cut record arrives.
+
+    A record is a cut when its price is below the latest-made priced version
+    of the listing among those that arrived before it and were made before
+    it; repeats of a version are ignored.  The stream keeps per-listing
+    state and writes to an exactly-once file sink.
+    """
+    work = work or scratch_path(spark, "feed-cut-alerts")
+    alerts = S.price_cut_alerts(S.read_feed_stream(spark, root))
+    query = (alerts.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return spark.read.schema(S.CUT_ALERT_SCHEMA).parquet(f"{work}/out")
+
+
+FEED_PRICE_CUT_ALERTS_SQL = """WITH d AS (SELECT DISTINCT SaleID, event_time, received_at, price FROM car_feed
+    WHERE SaleID IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY SaleID ORDER BY received_at, event_time, price NULLS FIRST) AS arr FROM d),
+p AS (SELECT a.SaleID, a.event_time, a.received_at, a.price,
+    (SELECT arg_max(b.price, (b.event_time, b.received_at, b.price)) FROM o b
+     WHERE b.SaleID = a.SaleID AND b.arr < a.arr AND b.price IS NOT NULL
+       AND (b.event_time, b.received_at, b.price) < (a.event_time, a.received_at, a.price)) AS previous_price FROM o a)
+SELECT SaleID, event_time::TIMESTAMP AS event_time, received_at::TIMESTAMP AS received_at, previous_price::BIGINT AS previous_price,
+    price::BIGINT AS price, (previous_price - price)::DOUBLE / previous_price AS cut_share
+FROM p WHERE price < previous_price"""

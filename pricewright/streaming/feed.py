@@ -12,6 +12,9 @@ batch leaves the same tables:
   exactly the same version;
 * daily reports are recomputed from the history for just the event days a
   batch touched, and overwrite only those day partitions.
+
+Price-cut alerts use keyed state instead (``applyInPandasWithState``) and
+a file sink, which the checkpoint makes exactly-once.
 """
 
 from __future__ import annotations
@@ -300,3 +303,77 @@ def watermarked_daily_counts(stream: DataFrame, delay: str = "1 day") -> DataFra
     return (deduped.groupBy(w.alias("w"))
             .agg(F.count(F.lit(1)).alias("records"), F.count("price").alias("priced"))
             .select(F.to_date("w.start").alias("day"), "records", "priced"))
+
+
+# ---------------------------------------------------------------- stateful price-cut alerts
+
+CUT_ALERT_SCHEMA = ("SaleID long, event_time timestamp, received_at timestamp, previous_price long, "
+                    "price long, cut_share double")
+CUT_STATE_SCHEMA = "event_us array<bigint>, received_us array<bigint>, prices array<bigint>"
+
+
+def _version_order(event_us: int, received_us: int, price) -> tuple:
+    """Order of versions by when they were made: event time, arrival time, price (unknown first)."""
+    return (event_us, received_us, float("-inf") if price is None else price)
+
+
+def _cut_alert_fn(keep_days: int):
+    """State function: flag each arriving record priced below the listing's previous version.
+
+    The state of a listing is its versions so far, each (event time, arrival
+    time, price).  Arriving records are taken in arrival order; a repeat of
+    a known version is skipped.  A record is a price cut when its price is
+    below the price of the latest-made priced version among those that
+    arrived before it and were made before it.  State is dropped
+    ``keep_days`` after the listing's last arrival, once the watermark on
+    arrival time passes that point.
+    """
+    import pandas as pd
+
+    def run(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        known = list(zip(*state.get)) if state.exists else []
+        seen = set(known)
+        arriving = []
+        for pdf in frames:
+            for e, r, p in zip(pdf["event_time"], pdf["received_at"], pdf["price"]):
+                arriving.append((pd.Timestamp(e), pd.Timestamp(r), None if pd.isna(p) else int(p)))
+        arriving.sort(key=lambda t: (t[1].value, t[0].value, float("-inf") if t[2] is None else t[2]))
+        alerts = []
+        for e, r, p in arriving:
+            version = (e.value // 1000, r.value // 1000, p)
+            if version in seen:
+                continue
+            before = [v for v in known if v[2] is not None and _version_order(*v) < _version_order(*version)]
+            if p is not None and before:
+                prev = max(before, key=lambda v: _version_order(*v))[2]
+                if p < prev:
+                    alerts.append((key[0], e, r, prev, p, (prev - p) / prev))
+            known.append(version)
+            seen.add(version)
+        state.update(([v[0] for v in known], [v[1] for v in known], [v[2] for v in known]))
+        state.setTimeoutTimestamp(max(v[1] for v in known) // 1000 + keep_days * 86_400_000)
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["SaleID", "event_time", "received_at", "previous_price", "price",
+                                                "cut_share"])
+
+    return run
+
+
+def price_cut_alerts(stream: DataFrame, keep_days: int = 30, arrival_delay: str = "1 day") -> DataFrame:
+    """Price-cut alerts from a feed stream, one per cut, emitted as the cut arrives (append mode).
+
+    Keyed state per listing (``applyInPandasWithState``) holds only that
+    listing's few versions, so the state grows with the listings seen in
+    the last ``keep_days`` days, not with the feed.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    return (stream.where(F.col("SaleID").isNotNull())
+            .select("SaleID", "event_time", "received_at", "price")
+            .withWatermark("received_at", arrival_delay)
+            .groupBy("SaleID")
+            .applyInPandasWithState(_cut_alert_fn(keep_days), CUT_ALERT_SCHEMA, CUT_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
