@@ -85,3 +85,24 @@ def test_quality_summary_counts_copies(spark):
     raw = pd.read_parquet(os.path.join(odd, "car_feed.parquet"))
     assert row.records == len(raw) and row.distinct_records == len(raw.drop_duplicates())
     assert row.duplicate_copies == row.records - row.distinct_records
+
+
+def test_price_cut_alerts_same_over_batches_and_reruns(spark, small_dir):
+    folder, _ = _split_feed(spark, small_dir, 4)
+    work = tempfile.mkdtemp(prefix="cut-alerts-")
+    # One file per micro-batch, so listing state carries across batches; state
+    # is kept longer than the feed spans, so no listing expires mid-feed.
+    stream = S.read_feed_stream(spark, folder, max_files_per_trigger=1)
+    query = (S.price_cut_alerts(stream, keep_days=365).writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    split = spark.read.schema(S.CUT_ALERT_SCHEMA).parquet(f"{work}/out")
+    one_pass_dir = tempfile.mkdtemp(prefix="cut-alerts-one-")
+    whole = feed.feed_price_cut_alerts(spark, small_dir, work=one_pass_dir)
+    key = ["SaleID", "event_time", "received_at"]
+    a = split.toPandas().sort_values(key).reset_index(drop=True)
+    b = whole.toPandas().sort_values(key).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b)
+    again = feed.feed_price_cut_alerts(spark, small_dir, work=one_pass_dir)
+    assert len(b) > 0 and again.count() == len(b) and (a["price"] < a["previous_price"]).all()
