@@ -288,3 +288,39 @@ GROUP BY model, brand, power_bucket"""
 
 
 PRICE_RESIDUAL_BY_SEGMENT_SQL = _segment_sql()
+
+
+def model_error_by_listing_month(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-fold error of each base model by the listing's creation year and month.
+
+    Per (model, year, month): listings, MAE of the floored prediction and
+    the mean residual (price minus prediction).  Year and month are read
+    from the digits of ``creatDate``, so they survive an invalid day.
+    Copies of a prediction row are averaged; the price is taken from any of
+    the listing's out-of-fold rows that carries it; predictions whose
+    listing is not in the training table keep a null month.
+    """
+    months = common.train(spark, root).select(
+        "SaleID", X.date_year("creatDate").alias("creat_year"), X.date_month("creatDate").alias("creat_month"))
+    per = (common.predictions(spark, root).where((F.col("split") == "oof") & F.col("prediction").isNotNull())
+           .groupBy("SaleID", "model").agg(F.max("price").alias("p"), F.avg(X.floor_at("prediction")).alias("pred"))
+           .withColumn("price", F.max("p").over(Window.partitionBy("SaleID")).cast("double"))
+           .where(F.col("price").isNotNull()))
+    err = F.col("price") - F.col("pred")
+    return (per.join(months, "SaleID", "left").groupBy("model", "creat_year", "creat_month")
+            .agg(F.count(F.lit(1)).alias("listings"), F.avg(F.abs(err)).alias("mae"),
+                 F.avg(err).alias("mean_residual")))
+
+
+def _month_sql() -> str:
+    from pricewright.plans import sqlparts as S
+    return f"""WITH m AS (SELECT SaleID, {S.year('creatDate')} AS creat_year, {S.month('creatDate')} AS creat_month FROM car_train),
+pm AS (SELECT SaleID, model, max(price) AS p, avg(greatest(prediction, 1.0)) AS pred FROM member_predictions
+    WHERE split = 'oof' AND prediction IS NOT NULL GROUP BY SaleID, model),
+pp AS (SELECT *, (max(p) OVER (PARTITION BY SaleID))::DOUBLE AS price FROM pm)
+SELECT model, creat_year, creat_month, count(*)::BIGINT AS listings, avg(abs(price - pred)) AS mae,
+    avg(price - pred) AS mean_residual FROM pp LEFT JOIN m USING (SaleID) WHERE price IS NOT NULL
+GROUP BY model, creat_year, creat_month"""
+
+
+MODEL_ERROR_BY_LISTING_MONTH_SQL = _month_sql()
