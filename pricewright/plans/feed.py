@@ -311,3 +311,39 @@ p AS (SELECT a.SaleID, a.event_time, a.received_at, a.price,
 SELECT SaleID, event_time::TIMESTAMP AS event_time, received_at::TIMESTAMP AS received_at, previous_price::BIGINT AS previous_price,
     price::BIGINT AS price, (previous_price - price)::DOUBLE / previous_price AS cut_share
 FROM p WHERE price < previous_price"""
+
+
+def feed_time_to_first_cut(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand: how soon listings first cut their asking price in the feed.
+
+    With the version order and cut rule of
+    :func:`feed_listing_changes_by_region` (exact re-deliveries collapsed; a
+    cut is a later-made record priced below the latest earlier known
+    price), each listing's delay is the time from its first version to its
+    first cut.  Per brand: listings, listings with a cut, their share, and
+    the median and maximum delay in hours.
+    """
+    records = common.feed(spark, root).where(F.col("SaleID").isNotNull()).dropDuplicates()
+    order = Window.partitionBy("SaleID").orderBy("event_time", "received_at", "price")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = (records.select("SaleID", "brand", "price", "event_time", "received_at")
+               .withColumn("first_time", F.min("event_time").over(Window.partitionBy("SaleID")))
+               .withColumn("prev_price", F.last("price", ignorenulls=True).over(earlier)))
+    cut = (F.col("event_time") > F.col("first_time")) & (F.col("price") < F.col("prev_price"))
+    hours = (F.unix_micros("event_time") - F.unix_micros("first_time")) / F.lit(3_600_000_000)
+    listings = flagged.groupBy("SaleID").agg(F.max("brand").alias("brand"), F.min(F.when(cut, hours)).alias("delay"))
+    return (listings.groupBy("brand")
+            .agg(F.count(F.lit(1)).alias("listings"), F.count("delay").alias("cut_listings"),
+                 F.median("delay").alias("median_hours_to_cut"), F.max("delay").alias("max_hours_to_cut"))
+            .withColumn("cut_share", F.col("cut_listings") / F.col("listings")))
+
+
+FEED_TIME_TO_FIRST_CUT_SQL = """WITH d AS (SELECT DISTINCT * FROM car_feed WHERE SaleID IS NOT NULL),
+f AS (SELECT SaleID, brand, price, event_time, min(event_time) OVER (PARTITION BY SaleID) AS first_time,
+    last_value(price IGNORE NULLS) OVER (PARTITION BY SaleID ORDER BY event_time, received_at, price NULLS FIRST
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_price FROM d),
+l AS (SELECT SaleID, max(brand) AS brand,
+    min(CASE WHEN event_time > first_time AND price < prev_price
+        THEN (epoch_us(event_time) - epoch_us(first_time)) / 3600000000.0 END) AS delay FROM f GROUP BY SaleID)
+SELECT brand, count(*)::BIGINT AS listings, count(delay)::BIGINT AS cut_listings, median(delay) AS median_hours_to_cut,
+    max(delay) AS max_hours_to_cut, count(delay)::DOUBLE / count(*) AS cut_share FROM l GROUP BY brand"""
