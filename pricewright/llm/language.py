@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm.shared import read_table
+from pricewright.llm.shared import bounded_sample, read_table
 
 #: Length of the vectors, and the seed of the letters' vectors.
 DIMENSIONS = 512
@@ -80,10 +80,8 @@ def learn_prototypes(labelled: DataFrame, max_docs: int = 20_000) -> dict[str, n
     Fits on about ``max_docs`` rows, spread evenly by a hash of the text, or on
     all rows if there are fewer.  Rows without text or language are left out.
     """
-    usable = labelled.where("text is not null and lang is not null").select("text", "lang")
-    rows = usable.count()
-    if rows > max_docs:
-        usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(max_docs / rows * (1 << 30)))
+    usable = bounded_sample(labelled.where("text is not null and lang is not null")
+                            .select("text", "lang"), "text", max_docs)
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         profiler, sums = TrigramProfiler(), {}

@@ -24,6 +24,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """About ``max_rows`` rows, spread evenly by a hash of ``key``; all if fewer."""
+    rows = df.count()
+    if rows <= max_rows:
+        return df
+    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(max_rows / rows * (1 << 30)))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest member of every node's component: ``(node, component)``.
 
