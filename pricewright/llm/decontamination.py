@@ -129,3 +129,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without any window of a benchmark item.
+
+    Rows that share a ``doc_id`` go together; rows without one all stay.
+    """
+    found = contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("found_id")).distinct()
+    return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")

@@ -140,3 +140,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     prototypes = learn_prototypes(docs.where(~held_out(F.col("doc_id"))))
     return identify_language(docs.select("doc_id", "text"), prototypes).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in some language, by ``identify_language``.
+
+    Prototypes are learned from the documents' own ``text`` and ``lang``.
+    Texts without a letter and null texts go.
+    """
+    named = identify_language(docs, learn_prototypes(docs))
+    return named.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
