@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.llm.shared import read_table, stored
-from pricewright.llm.tokens import WordwiseEncoder
+from pricewright.llm.tokens import worker_encoder
 
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
          "part int, turn long")
@@ -87,7 +87,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, room: int)
     that cut them.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordwiseEncoder(tokenizer_file, spaced=False)
+        encoder = worker_encoder(tokenizer_file, spaced=False)
         part, seen = TaskContext.get().partitionId(), [0] * (room + 1)
         end = np.uint32(end_id).tobytes()
         for batch in batches:

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import os
+import sys
+import types
+from collections.abc import Iterator
 
 import numpy as np
 
-#: Words remembered per Python worker before its memory starts afresh.
-REMEMBERED_WORDS = 400_000
+#: Words remembered per Python worker before its memory starts afresh, about 200 MB.
+REMEMBERED_WORDS = 1_000_000
+#: Characters of text that are split into words at once.
+CHUNK = 1 << 20
 
 
 class WordwiseEncoder:
@@ -28,10 +33,13 @@ class WordwiseEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Every word comes once, so the tokenizer's own memory would only cost time.
+        self.tokenizer.model._resize_cache(0)
         self.lead = " " if spaced else ""
-        #: Ids of tokens that begin with a space, written as U+0120.
-        self.opens = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        self.opens[[i for t, i in self.tokenizer.get_vocab().items() if t[0] == "\u0120"]] = True
+        #: Tokens that begin with a space, written as U+0120, or else end a word.
+        self.edges = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.edges[[i for token, i in self.tokenizer.get_vocab().items()
+                    if (token[0] == "\u0120" if spaced else token.endswith("</w>"))]] = True
         self.ids: dict[str, bytes | None] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
@@ -39,46 +47,68 @@ class WordwiseEncoder:
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words as one string and cut its ids between the words.
-
-        Spaces mark the cuts where tokens keep them; elsewhere a control
-        character of one known id stands between the words.
-        """
-        plain = [w for w in words if w and w.isprintable()]
-        mark = "" if self.lead else " \x01 "
+        """Encode new words, most of them as one string that is cut between words."""
+        if self.lead:
+            plain = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
+        else:
+            plain = [w for w in words if w.isalpha()]
         if plain:
-            line = mark + mark.join([self.lead + w for w in plain])
-            ids = np.frombuffer(self._encoded([line])[0], "<u4")
-            (cuts,) = np.nonzero(self.opens[ids] if self.lead else ids == ids[0])
+            ids = np.frombuffer(self._encoded([self.lead + " ".join(plain)])[0], "<u4")
+            (cuts,) = np.nonzero(self.edges[ids])
             if len(cuts) == len(plain):
-                data, skip = ids.tobytes(), 0 if self.lead else 4
-                ends = [*(cuts * 4).tolist(), len(data)]
-                self.ids.update(zip(plain, [data[a + skip:b] for a, b in zip(ends, ends[1:])]))
+                cuts = [*cuts, len(ids)] if self.lead else [0, *(cuts + 1)]
+                data, cuts = ids.tobytes(), (4 * np.array(cuts)).tolist()
+                self.ids.update(zip(plain, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
         rest = [w for w in words if w not in self.ids]
         self.ids.update(zip(rest, self._encoded([self.lead + w for w in rest])))
         if self.lead:
             self.ids.update((w, None) for w in rest
                             if not w or w[0].isspace() or w[-1].isspace())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Little-endian unsigned 32-bit ids of each text, in order."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= CHUNK:
+                yield from self._encode_group(group)
+                group, size = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids = {}
-        split = [text.split(" ") for text in texts]
+        if self.lead:
+            split = [text.split(" ") for text in texts]
+        else:
+            split = [text.replace("\n", " ").split(" ") for text in texts]
         new = set().union(*split).difference(self.ids)
         if new:
             self._learn(new)
         known = self.ids.__getitem__
         if not self.lead:
-            return [b"".join(map(known, words)) for words in split]
+            yield from (b"".join(map(known, words)) for words in split)
+            return
         # No space stands before the first word of a text.
         first = self._encoded([words[0] for words in split])
-        out: list[bytes] = []
         for text, words, begin in zip(texts, split, first):
-            parts = list(map(known, words))
-            if None in parts:
-                out.extend(self._encoded([text]))
-            else:
-                parts[0] = begin
-                out.append(b"".join(parts))
-        return out
+            try:
+                # A word whose spaces matter has no ids of its own.
+                if self.ids[words[0]] is None:
+                    raise TypeError
+                yield begin + b"".join(map(known, words[1:]))
+            except TypeError:
+                yield from self._encoded([text])
+
+
+def worker_encoder(path: str, spaced: bool) -> WordwiseEncoder:
+    """This Python worker's encoder for a file, with the words of its earlier tasks.
+
+    A worker serves many tasks, but the code that travels with a task is made
+    anew each time; what lasts between tasks are the loaded modules.
+    """
+    kept = sys.modules.setdefault("pricewright_encoders", types.ModuleType("pricewright_encoders"))
+    if path not in vars(kept):
+        setattr(kept, path, WordwiseEncoder(path, spaced))
+    return vars(kept)[path]

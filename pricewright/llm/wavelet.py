@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewright.llm.shared import read_table
-from pricewright.llm.tokens import WordwiseEncoder
+from pricewright.llm.tokens import worker_encoder
 from pricewright.session import scratch_path
 
 #: Bits between two running counts of a plane.
@@ -134,7 +134,7 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
     to each other as documents of their own.  An empty table writes no shard.
     """
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordwiseEncoder(tokenizer_file, spaced=True)
+        encoder = worker_encoder(tokenizer_file, spaced=True)
         bits = max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         part, shard, start = TaskContext.get().partitionId(), 0, 0
         end = np.uint32(end_id).tobytes()
