@@ -25,7 +25,7 @@ from pricewright.llm.shared import read_table, stored
 BLANKS = " \t\n\x0b\f\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Distinct lines per shard, and tasks that share the lookups of one shard.
-SHARD_LINES = 1 << 20
+SHARD_LINES = 1 << 18
 SLICES = 8
 
 
