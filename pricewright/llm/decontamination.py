@@ -136,5 +136,6 @@ def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Rows that share a ``doc_id`` go together; rows without one all stay.
     """
-    found = contamination(docs, items).where("contaminated").select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"] == found["found_id"], "left_anti")
+    found = stored(contamination(docs, items).where("contaminated and doc_id is not null")
+                   .select(F.col("doc_id").alias("found_id")).distinct(), "contaminated")
+    return docs.join(found, F.col("doc_id") == F.col("found_id"), "left_anti")

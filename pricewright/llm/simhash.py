@@ -182,14 +182,17 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: each group keeps its smallest ``doc_id``.
 
-    Only the identifiers to drop are joined with the texts, as most documents
-    have no near-duplicate.  Of rows that agree in ``doc_id`` and ``text`` one
-    stays; rows without ``doc_id`` cannot be told apart and all stay.
+    Only the identifiers to drop are joined with the texts.  They are written out
+    first, so that Spark knows their size and can leave the texts in place where
+    they are few.  Of rows that agree in ``doc_id`` and ``text`` one stays; rows
+    without ``doc_id`` cannot be told apart and all stay.
     """
     ids = stored(near_duplicates(docs, shingle).where("doc_id is not null").groupBy(
         F.col("doc_id").alias("known_id")).agg(
             F.max(F.col("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("n")), "groups")
-    match = docs["doc_id"] == ids["known_id"]
-    single = docs.join(ids.where("not stays or n > 1"), match, "left_anti")
-    repeated = docs.join(ids.where("stays and n > 1"), match, "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.unionByName(repeated)
+    match = F.col("doc_id") == F.col("known_id")
+    left = docs.join(stored(ids.where("not stays or n > 1").select("known_id"), "left-out"), match, "left_anti")
+    repeated = stored(ids.where("stays and n > 1").select("known_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return left
+    return left.unionByName(docs.join(repeated, match, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -9,8 +9,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-#: Words remembered per Python worker before its memory starts afresh, about 200 MB.
-REMEMBERED_WORDS = 1_000_000
+#: Words remembered per Python worker before its memory starts afresh, about 130 MB.
+REMEMBERED_WORDS = 600_000
 #: Characters of text that are split into words at once.
 CHUNK = 1 << 20
 

@@ -97,7 +97,7 @@ class WaveletMatrix:
         if not 0 <= value < 1 << len(self.zeros):
             return 0
         low, high = self._range(value, begin, self.size if end is None else end)
-        return high - low
+        return max(high - low, 0)
 
     def occurrence(self, value: int, nth: int) -> int:
         """Position of the ``nth`` (from 0) occurrence of an id, or -1."""
