@@ -9,6 +9,8 @@ from pricewright import functions as X
 from pricewright import presets
 from pricewright.operators import blend
 from pricewright.plans import common
+from pricewright.session import scratch_path
+from pricewright.sources.sinks import write_predictions
 
 M = presets.MEMBERS
 
@@ -54,11 +56,10 @@ def submission_export(spark: SparkSession, root: str, out_dir: str | None = None
     """Fold-averaged, floored test predictions per model; one CSV file set per model."""
     means = (_test_means(spark, root).where(F.col("mean_pred").isNotNull())
              .select("model", "SaleID", X.floor_at("mean_pred").alias("price")))
-    if out_dir is not None:
-        from pricewright.sources.sinks import write_predictions
-        models = [r["model"] for r in means.select("model").distinct().collect()]
-        for m in sorted(models):
-            write_predictions(means.where(F.col("model") == m), f"{out_dir}/model={m}")
+    out_dir = out_dir or scratch_path(spark, "submission")
+    models = [r["model"] for r in means.select("model").distinct().collect()]
+    for m in sorted(models):
+        write_predictions(means.where(F.col("model") == m), f"{out_dir}/model={m}")
     return means
 
 

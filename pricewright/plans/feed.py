@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricewright import functions as X
 from pricewright.plans import common
+from pricewright.plans import sqlparts as SQL
 from pricewright.session import scratch_path
 from pricewright.streaming import feed as S
 
@@ -133,11 +135,15 @@ def feed_watermarked_daily_counts(spark: SparkSession, root: str, work: str | No
                                   max_files_per_trigger: int | None = 1) -> DataFrame:
     """Daily counts behind a one-day watermark, each day written once it closes.
 
+    The stored feed is replayed by arrival day, so that records that came more
+    than a day behind the newest one are dropped as they would be live.
+
     The result lands in an exactly-once file sink; days still open when the
     input ends are not yet emitted.
     """
     work = work or scratch_path(spark, "feed-watermark")
-    counts = S.watermarked_daily_counts(S.read_feed_stream(spark, root, max_files_per_trigger=max_files_per_trigger))
+    counts = S.watermarked_daily_counts(S.read_feed_stream(
+        spark, S.replay_by_arrival_day(common.feed(spark, root), work), "*.parquet", max_files_per_trigger))
     query = (counts.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
              .trigger(availableNow=True).start())
@@ -347,3 +353,36 @@ l AS (SELECT SaleID, max(brand) AS brand,
         THEN (epoch_us(event_time) - epoch_us(first_time)) / 3600000000.0 END) AS delay FROM f GROUP BY SaleID)
 SELECT brand, count(*)::BIGINT AS listings, count(delay)::BIGINT AS cut_listings, median(delay) AS median_hours_to_cut,
     max(delay) AS max_hours_to_cut, count(delay)::DOUBLE / count(*) AS cut_share FROM l GROUP BY brand"""
+
+
+def feed_cut_depth_by_age(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """How deep asking prices are cut, by the age class of the car.
+
+    The feed is streamed into its history, where exact copies count once.  A
+    cut is a priced record below the listing's previous priced record, in the
+    order of event time, arrival, price and the two dates.
+    """
+    work = work or scratch_path(spark, "feed-cut-depth")
+    priced = S.read_history(spark, _history(spark, root, work)).where("SaleID is not null and price is not null")
+    before = F.lag("price").over(Window.partitionBy("SaleID").orderBy(
+        "event_time", "received_at", "price", "regDate", "creatDate"))
+    cuts = (priced.select("SaleID", "price", before.alias("previous"),
+                          X.age_years(X.age_days("regDate", "creatDate")).alias("age"))
+            .where("previous > 0 and price < previous")
+            .select("SaleID", X.bucket_age("age").alias("age_bucket"), (F.col("previous") - F.col("price")).alias("cut"),
+                    ((F.col("previous") - F.col("price")) / F.col("previous")).alias("depth")))
+    return cuts.groupBy("age_bucket").agg(
+        F.count("*").alias("cuts"), F.count_distinct("SaleID").alias("listings"), F.avg("cut").alias("mean_cut"),
+        F.avg("depth").alias("mean_depth"), F.median("depth").alias("median_depth"), F.max("depth").alias("max_depth"))
+
+
+FEED_CUT_DEPTH_BY_AGE_SQL = f"""WITH d AS (SELECT DISTINCT * FROM car_feed WHERE price IS NOT NULL AND SaleID IS NOT NULL),
+o AS (SELECT SaleID, price, lag(price) OVER (PARTITION BY SaleID ORDER BY event_time, received_at, price,
+        regDate NULLS FIRST, creatDate NULLS FIRST) AS previous,
+    floor(date_diff('day', {SQL.date('regDate')}, {SQL.date('creatDate')}) / 365.0) AS age FROM d)
+SELECT CASE WHEN age IS NULL THEN '00_Unknown' WHEN age <= 1 THEN '01_Nearly_New' WHEN age <= 3 THEN '02_Prime'
+    WHEN age <= 5 THEN '03_Normal' WHEN age <= 8 THEN '04_Mature' WHEN age <= 12 THEN '05_Aging' ELSE '06_Vintage' END
+    AS age_bucket, count(*)::BIGINT AS cuts, count(DISTINCT SaleID)::BIGINT AS listings, avg(previous - price) AS mean_cut,
+    avg((previous - price)::DOUBLE / previous) AS mean_depth, median((previous - price)::DOUBLE / previous) AS median_depth,
+    max((previous - price)::DOUBLE / previous) AS max_depth
+FROM o WHERE previous > 0 AND price < previous GROUP BY age_bucket"""

@@ -40,17 +40,18 @@ def flag_listings(df: DataFrame, has_price: bool) -> DataFrame:
 def listing_ingest_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validate both listing tables; write clean and quarantined rows as separate tables.
 
-    The tables are read with their schema checked by column name.  Rows are
-    written once, partitioned by the quarantine decision, and the flag
-    report is read back from that written table.
+    The tables are read with their schema checked by column name.  The flag
+    report is read back from the two written tables, ``clean`` and
+    ``quarantined`` under ``out_dir``.
     """
     tr = flag_listings(common.train(spark, root), True).withColumn("split", F.lit("train"))
     te = flag_listings(common.test(spark, root), False).withColumn("split", F.lit("test"))
     rows = tr.unionByName(te, allowMissingColumns=True)
     out_dir = out_dir or scratch_path(spark, "ingest")
-    write_table(rows, out_dir, partition_by=["quarantined"])
-    written = spark.read.parquet(out_dir)
-    return written.select("SaleID", "split", *FLAGS, F.col("quarantined").cast("boolean").alias("quarantined"))
+    clean = write_table(rows.where(~F.col("quarantined")), f"{out_dir}/clean")
+    quarantined = write_table(rows.where("quarantined"), f"{out_dir}/quarantined")
+    return spark.read.schema(rows.schema).parquet(clean, quarantined).select(
+        "SaleID", "split", *FLAGS, "quarantined")
 
 
 def _flags_sql(t: str, has_price: bool) -> str:

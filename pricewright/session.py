@@ -43,10 +43,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster the folder comes from ``spark.checkpoint.dir`` and must be
     shared storage; a local temporary folder is only chosen when nothing is
-    configured, as in single-machine runs.
+    configured and everything runs on one machine.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="pricewright-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, configured)
     spark.sparkContext.setCheckpointDir(configured)

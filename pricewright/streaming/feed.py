@@ -19,14 +19,19 @@ a file sink, which the checkpoint makes exactly-once.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright.sources.tables import feed_schema
 
+# The state function's code travels with the tasks, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD_COLUMNS = [f.name for f in feed_schema().fields]
 
 
@@ -45,6 +50,26 @@ def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "car_feed*
     return reader.parquet(folder)
 
 
+def replay_by_arrival_day(feed: DataFrame, folder: str) -> str:
+    """Write a stored feed as files that a stream meets in the order of arrival.
+
+    A watermark only moves between micro-batches, so a feed kept as one file
+    would never have late records.  File streams take the oldest file first;
+    the records of each arrival day are written after those of the day before.
+    Returns the folder to stream from.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    by_day, landing = f"{folder}/by-day", f"{folder}/landing"
+    (feed.withColumn("arrived", F.coalesce(day.cast("string"), F.lit("0000"))).hint("rebalance", "arrived")
+     .write.partitionBy("arrived").parquet(by_day))
+    # One value per calendar day.
+    spark = feed.sparkSession
+    stored = spark.read.parquet(by_day).select(F.col("arrived").cast("string")).distinct().collect()
+    for (arrived,) in sorted(stored):
+        spark.read.schema(feed.schema).parquet(f"{by_day}/arrived={arrived}").write.mode("append").parquet(landing)
+    return landing
+
+
 def run_stream(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now through ``on_batch``, then stop."""
     query = (stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -317,23 +342,18 @@ def _version_order(event_us: int, received_us: int, price) -> tuple:
     return (event_us, received_us, float("-inf") if price is None else price)
 
 
-def _cut_alert_fn(keep_days: int):
+def _cut_alert_fn():
     """State function: flag each arriving record priced below the listing's previous version.
 
     The state of a listing is its versions so far, each (event time, arrival
     time, price).  Arriving records are taken in arrival order; a repeat of
     a known version is skipped.  A record is a price cut when its price is
     below the price of the latest-made priced version among those that
-    arrived before it and were made before it.  State is dropped
-    ``keep_days`` after the listing's last arrival, once the watermark on
-    arrival time passes that point.
+    arrived before it and were made before it.
     """
     import pandas as pd
 
     def run(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
         known = list(zip(*state.get)) if state.exists else []
         seen = set(known)
         arriving = []
@@ -354,7 +374,6 @@ def _cut_alert_fn(keep_days: int):
             known.append(version)
             seen.add(version)
         state.update(([v[0] for v in known], [v[1] for v in known], [v[2] for v in known]))
-        state.setTimeoutTimestamp(max(v[1] for v in known) // 1000 + keep_days * 86_400_000)
         if alerts:
             yield pd.DataFrame(alerts, columns=["SaleID", "event_time", "received_at", "previous_price", "price",
                                                 "cut_share"])
@@ -362,18 +381,16 @@ def _cut_alert_fn(keep_days: int):
     return run
 
 
-def price_cut_alerts(stream: DataFrame, keep_days: int = 30, arrival_delay: str = "1 day") -> DataFrame:
+def price_cut_alerts(stream: DataFrame) -> DataFrame:
     """Price-cut alerts from a feed stream, one per cut, emitted as the cut arrives (append mode).
 
-    Keyed state per listing (``applyInPandasWithState``) holds only that
-    listing's few versions, so the state grows with the listings seen in
-    the last ``keep_days`` days, not with the feed.
+    Keyed state per listing (``applyInPandasWithState``) holds that listing's
+    versions and is never dropped: a listing can cut its price after any time.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     return (stream.where(F.col("SaleID").isNotNull())
             .select("SaleID", "event_time", "received_at", "price")
-            .withWatermark("received_at", arrival_delay)
             .groupBy("SaleID")
-            .applyInPandasWithState(_cut_alert_fn(keep_days), CUT_ALERT_SCHEMA, CUT_STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+            .applyInPandasWithState(_cut_alert_fn(), CUT_ALERT_SCHEMA, CUT_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.NoTimeout))

@@ -8,8 +8,10 @@ import tempfile
 import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from pricewright.plans import feed
+from pricewright.sources.tables import feed_schema
 from pricewright.streaming import feed as S
 
 
@@ -90,10 +92,9 @@ def test_quality_summary_counts_copies(spark):
 def test_price_cut_alerts_same_over_batches_and_reruns(spark, small_dir):
     folder, _ = _split_feed(spark, small_dir, 4)
     work = tempfile.mkdtemp(prefix="cut-alerts-")
-    # One file per micro-batch, so listing state carries across batches; state
-    # is kept longer than the feed spans, so no listing expires mid-feed.
+    # One file per micro-batch, so listing state carries across batches.
     stream = S.read_feed_stream(spark, folder, max_files_per_trigger=1)
-    query = (S.price_cut_alerts(stream, keep_days=365).writeStream.format("parquet").outputMode("append")
+    query = (S.price_cut_alerts(stream).writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -106,3 +107,40 @@ def test_price_cut_alerts_same_over_batches_and_reruns(spark, small_dir):
     pd.testing.assert_frame_equal(a, b)
     again = feed.feed_price_cut_alerts(spark, small_dir, work=one_pass_dir)
     assert len(b) > 0 and again.count() == len(b) and (a["price"] < a["previous_price"]).all()
+
+
+def _made_up_feed(spark, small_dir, records):
+    """Feed rows made up for a test: one real row, with these ids, prices and times."""
+    row = spark.read.parquet(os.path.join(small_dir, "car_feed.parquet")).limit(1).drop(
+        "SaleID", "price", "event_time", "received_at")
+    made = spark.createDataFrame(records, "SaleID long, price long, made string, received string").select(
+        "SaleID", "price", F.col("made").cast("timestamp").alias("event_time"),
+        F.col("received").cast("timestamp").alias("received_at"))
+    order = [f.name for f in feed_schema().fields]
+    return made.join(row, F.lit(True)).select(*order)
+
+
+def test_price_cut_after_sixty_quiet_days_is_reported(spark, small_dir):
+    rows = _made_up_feed(spark, small_dir, [
+        (1, 900, "2016-03-01 10:00:00", "2016-03-01 10:01:00"), (2, 500, "2016-04-01 10:00:00", "2016-04-01 10:01:00"),
+        (1, 800, "2016-04-30 10:00:00", "2016-04-30 10:01:00"), (2, 600, "2016-05-02 10:00:00", "2016-05-02 10:01:00")])
+    work = tempfile.mkdtemp(prefix="quiet-")
+    stream = S.read_feed_stream(spark, S.replay_by_arrival_day(rows, work), "*.parquet", 1)
+    query = (S.price_cut_alerts(stream).writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{work}/ck").option("path", f"{work}/out").trigger(availableNow=True).start())
+    query.awaitTermination()
+    cuts = spark.read.schema(S.CUT_ALERT_SCHEMA).parquet(f"{work}/out").collect()
+    assert [(r.SaleID, r.previous_price, r.price) for r in cuts] == [(1, 900, 800)]
+
+
+def test_records_behind_the_watermark_are_dropped(spark, small_dir):
+    # The second record of March 1st arrives on time, the third five days late.
+    rows = _made_up_feed(spark, small_dir, [
+        (1, 900, "2016-03-01 10:00:00", "2016-03-01 10:01:00"), (2, None, "2016-03-01 20:00:00", "2016-03-02 01:00:00"),
+        (3, 500, "2016-03-04 10:00:00", "2016-03-04 10:01:00"), (6, 500, "2016-03-05 10:00:00", "2016-03-05 10:01:00"),
+        (4, 500, "2016-03-01 12:00:00", "2016-03-06 12:00:00"),
+        (5, 500, "2016-03-08 10:00:00", "2016-03-08 10:01:00")])
+    root = tempfile.mkdtemp(prefix="late-")
+    rows.write.parquet(f"{root}/car_feed.parquet")
+    days = {str(r.day): (r.records, r.priced) for r in feed.feed_watermarked_daily_counts(spark, root).collect()}
+    assert days == {"2016-03-01": (2, 1), "2016-03-04": (1, 1), "2016-03-05": (1, 1)}
