@@ -10,6 +10,7 @@ from pricewright.plans import common
 from pricewright.plans import sqlparts as S
 from pricewright.session import scratch_path
 from pricewright.sources.sinks import write_table
+from pricewright.sources.tables import listing_schema, read_delimited
 
 FLAGS = ["bad_reg_date", "bad_creat_date", "reg_after_listing", "power_unknown", "power_outlier",
          "model_unknown", "damage_unknown", "missing_category", "bad_price"]
@@ -54,6 +55,24 @@ def listing_ingest_validation(spark: SparkSession, root: str, out_dir: str | Non
         "SaleID", "split", *FLAGS, "quarantined")
 
 
+def import_raw_listings(spark: SparkSession, train_path: str, test_path: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw space-delimited listing files into typed tables.
+
+    Writes ``car_train`` and ``car_test`` as Parquet under ``out_dir`` and
+    returns both as one table with their ``split``; test listings have no price.
+    """
+    out_dir = out_dir or scratch_path(spark, "raw-import")
+    parts = []
+    for split, path in (("train", train_path), ("test", test_path)):
+        schema = listing_schema(with_price=split == "train")
+        table = write_table(read_delimited(spark, path, schema), f"{out_dir}/car_{split}.parquet")
+        parts.append(spark.read.schema(schema).parquet(table).withColumn("split", F.lit(split)))
+    rows = parts[0].unionByName(parts[1], allowMissingColumns=True)
+    columns = [c for c in rows.columns if c not in ("split", "price")]
+    at = columns.index("creatDate") + 1
+    return rows.select("split", *columns[:at], "price", *columns[at:])
+
+
 def _flags_sql(t: str, has_price: bool) -> str:
     bad_price = "(price IS NULL OR price <= 0)" if has_price else "false"
     return f"""SELECT SaleID, '{'train' if has_price else 'test'}' AS split,

@@ -95,10 +95,15 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = True)
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
                    sep: str = " ") -> DataFrame:
-    """Read a header CSV with an explicit schema; an empty field is null.
+    """Read delimited text with a header into the columns and types of ``schema``.
 
-    Whitespace is never collapsed, so two adjacent separators give a null.
+    Columns are matched by their header names, so their order in the file does
+    not matter; a missing one is an error and others are dropped.  White
+    space is never collapsed: two adjacent separators enclose a null.
     """
-    return (spark.read.option("header", True).option("sep", sep)
-            .option("mode", "PERMISSIVE").option("enforceSchema", False)
-            .schema(schema).csv(path))
+    raw = (spark.read.option("header", True).option("sep", sep).option("encoding", "UTF-8")
+           .option("quote", '"').option("escape", '"').csv(path))
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path}: no column {', '.join(missing)}")
+    return raw.select([raw[f"`{f.name}`"].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import glob
-import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from pricewright.plans import blending, ingest, trees
 
@@ -21,12 +21,17 @@ def test_submission_has_one_csv_per_model(spark, small_dir, tmp_path):
 
 
 def test_quarantined_listings_get_their_own_table(spark, small_dir, tmp_path):
-    dirty = os.path.join(os.path.dirname(small_dir), "odd")
-    out = ingest.listing_ingest_validation(spark, dirty, out_dir=str(tmp_path))
-    clean, bad = (spark.read.parquet(f"{tmp_path}/{t}") for t in ("clean", "quarantined"))
+    # Every tenth price is set to 0 for this test.
+    root, out_dir = str(tmp_path / "in"), str(tmp_path / "out")
+    train = spark.read.parquet(f"{small_dir}/car_train.parquet")
+    train.withColumn("price", F.when(F.col("SaleID") % 10 > 0, F.col("price")).otherwise(0)).write.parquet(
+        f"{root}/car_train.parquet")
+    spark.read.parquet(f"{small_dir}/car_test.parquet").write.parquet(f"{root}/car_test.parquet")
+    out = ingest.listing_ingest_validation(spark, root, out_dir=out_dir)
+    clean, bad = (spark.read.parquet(f"{out_dir}/{t}") for t in ("clean", "quarantined"))
     assert clean.where("quarantined").count() == 0 and bad.where("not quarantined").count() == 0
     assert clean.count() == out.where("not quarantined").count() > 0
-    assert bad.count() == out.where("quarantined").count() > 0
+    assert bad.count() == out.where("quarantined").count() >= train.where("SaleID % 10 = 0").count() > 0
 
 
 def test_importance_covers_all_listing_columns(spark, small_dir, tmp_path):
