@@ -386,3 +386,56 @@ SELECT CASE WHEN age IS NULL THEN '00_Unknown' WHEN age <= 1 THEN '01_Nearly_New
     avg((previous - price)::DOUBLE / previous) AS mean_depth, median((previous - price)::DOUBLE / previous) AS median_depth,
     max((previous - price)::DOUBLE / previous) AS max_depth
 FROM o WHERE previous > 0 AND price < previous GROUP BY age_bucket"""
+
+
+#: Keys on which sales are comparable with a listing, best first, and how many sales a level needs.
+COMPARABLE_LEVELS = {"brand_model_age": ["brand", "model", "age"], "brand_age": ["brand", "age"], "brand": ["brand"]}
+MIN_SALES = 5
+
+
+def feed_comparable_prices(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Each feed listing's asking price next to the median sale price of comparable cars.
+
+    The first of the ``COMPARABLE_LEVELS`` with at least ``MIN_SALES`` sales
+    counts.  An unknown model, age or brand is comparable with nothing.  Sales
+    are aggregated per level before they meet the listings.
+    """
+    work = work or scratch_path(spark, "feed-comparable")
+    records = S.read_history(spark, _history(spark, root, work)).where("SaleID is not null")
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumns({"age": X.age_years(X.age_days("regDate", "creatDate")),
+                               "model": F.when(F.col("model") != 0, F.col("model"))})
+
+    smallest = [part for c in ("brand", "model", "regDate", "creatDate")
+                for part in (F.col(c).isNotNull(), -F.col(c))]
+    newest = F.struct("event_time", "received_at", F.col("price").isNotNull(), "price", *smallest)
+    fields = F.struct("price", "brand", "model", "regDate", "creatDate")
+    current = keyed(records.groupBy("SaleID").agg(F.max_by(fields, newest).alias("now")).select("SaleID", "now.*"))
+    sales = keyed(common.train(spark, root)).select("brand", "model", "age", "price")
+    for level, keys in COMPARABLE_LEVELS.items():
+        found = (sales.dropna(subset=keys).groupBy(*keys)
+                 .agg(F.count("*").alias("n"), F.median("price").alias("median")).where(F.col("n") >= MIN_SALES)
+                 .select(*keys, F.struct(F.lit(level).alias("level"), "n", "median").alias(f"by_{level}")))
+        current = current.join(found, keys, "left")
+    best = F.coalesce(*[F.col(f"by_{level}") for level in COMPARABLE_LEVELS])
+    return current.withColumn("best", best).select(
+        "SaleID", F.col("price").alias("asking_price"), "best.level",
+        F.coalesce("best.n", F.lit(0)).cast("long").alias("sales"), F.col("best.median").alias("median_price"),
+        F.try_divide("price", "best.median").alias("ratio"))
+
+
+_AGE = f"floor(date_diff('day', {SQL.date('regDate')}, {SQL.date('creatDate')}) / 365.0)"
+FEED_COMPARABLE_PRICES_SQL = f"""WITH t AS (SELECT brand, nullif(model, 0) AS model, {_AGE} AS age, price FROM car_train),
+c AS (SELECT SaleID, price, brand, nullif(model, 0) AS model, {_AGE} AS age FROM (SELECT *, row_number() OVER (
+    PARTITION BY SaleID ORDER BY event_time DESC, received_at DESC, price DESC NULLS LAST, brand NULLS LAST,
+    model NULLS LAST, regDate NULLS LAST, creatDate NULLS LAST) AS rn FROM car_feed WHERE SaleID IS NOT NULL) WHERE rn = 1),
+a AS (SELECT brand, model, age, count(*) AS n, median(price) AS m FROM t GROUP BY ALL HAVING count(*) >= 5),
+b AS (SELECT brand, age, count(*) AS n, median(price) AS m FROM t GROUP BY ALL HAVING count(*) >= 5),
+d AS (SELECT brand, count(*) AS n, median(price) AS m FROM t GROUP BY ALL HAVING count(*) >= 5),
+j AS (SELECT SaleID, c.price, CASE WHEN a.n > 0 THEN 'brand_model_age' WHEN b.n > 0 THEN 'brand_age'
+    WHEN d.n > 0 THEN 'brand' END AS level, coalesce(a.n, b.n, d.n, 0)::BIGINT AS sales,
+    CASE WHEN a.n > 0 THEN a.m WHEN b.n > 0 THEN b.m ELSE d.m END AS median_price FROM c
+    LEFT JOIN a ON a.brand = c.brand AND a.model = c.model AND a.age = c.age
+    LEFT JOIN b ON b.brand = c.brand AND b.age = c.age LEFT JOIN d ON d.brand = c.brand)
+SELECT SaleID, price AS asking_price, level, sales, median_price, price / nullif(median_price, 0) AS ratio FROM j"""
