@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricewright import functions as X
-from pricewright import presets
 from pricewright.operators import clean, encode, groups, splits
 from pricewright.plans import common
 from pricewright.plans import sqlparts as S
