@@ -95,14 +95,25 @@ def test_network_ensemble_jobs_run_end_to_end(spark, small_dir):
     assert board["blend"] <= min(board[n] for n, *_ in configs) + 1e-9
 
 
-def test_network_validates_once_per_round(spark, small_dir):
+def test_network_keeps_the_best_of_all_epochs(spark, small_dir):
     df = tree_jobs.basic_table(common.train(spark, small_dir))
     fit, valid = tree_jobs.holdout_parts(df, 0.25, 42)
-    cfg = neural.MLPConfig(hidden=(16, 8), epochs=10, patience=100, lr=3e-3, sync_every=4)
+    cfg = neural.MLPConfig(hidden=(16, 8), epochs=10, patience=100, lr=0.05, sync_every=4)
     model = neural.fit_mlp(fit, valid, tree_jobs.basic_features(df), cfg)
-    # Rounds of 4, 4 and 2 epochs; the model is validated after each one.
-    assert [e for e, _ in model.history] == [4, 8, 10]
-    assert all(np.isfinite(m) and m > 0 for _, m in model.history)
+    # Partitions train 4, 4 and 2 epochs between averagings; each epoch is validated.
+    assert [e for e, _ in model.history] == list(range(1, 11))
+    mae = (model.predict(valid, keep=("SaleID", "price"))
+           .agg(F.avg(F.abs(F.col("price") - F.col("prediction")))).first()[0])
+    assert mae == pytest.approx(min(m for _, m in model.history), rel=1e-5)
+
+
+def test_network_stops_after_patience_epochs(spark, small_dir):
+    df = tree_jobs.basic_table(common.train(spark, small_dir))
+    fit, valid = tree_jobs.holdout_parts(df, 0.25, 42)
+    cfg = neural.MLPConfig(hidden=(16, 8), epochs=400, patience=3, lr=0.1, sync_every=8)
+    history = neural.fit_mlp(fit, valid, tree_jobs.basic_features(df), cfg).history
+    best = min(history, key=lambda h: h[1])[0]
+    assert len(history) == best + 3 < 400
 
 
 def test_concurrent_fits_keep_task_order_and_raise(spark):
@@ -128,13 +139,13 @@ def test_member_output_marker(spark, tmp_path):
 def test_network_state_reduction_tree(spark, small_dir):
     df = tree_jobs.basic_table(common.train(spark, small_dir))
     fit, valid = tree_jobs.holdout_parts(df, 0.25, 42)
-    # 40 partitions reduce through groups of at most 16 before the driver.
+    # 40 partitions reduce through groups before they reach the Spark driver.
     cfg = neural.MLPConfig(hidden=(8,), epochs=2, patience=5, lr=3e-3, batch=16, partitions=40, sync_every=1)
     model = neural.fit_mlp(fit, valid, tree_jobs.basic_features(df), cfg)
     assert [e for e, _ in model.history] == [1, 2]
     assert all(np.isfinite(m) for _, m in model.history)
-    summed = neural._sum_states([neural._weighted([np.ones(2)], [], [], [], 3, n) for n in (2, 5)])
-    assert np.allclose(summed[0][0], 7.0) and summed[4] == 21
+    states = [np.full(2, n, np.float32).tobytes() for n in (2, 5)]
+    assert neural._sum_payloads([states[0], b"", states[1]]).tolist() == [7.0, 7.0]
 
 
 def test_concurrent_fit_width_setting(spark):
