@@ -39,13 +39,13 @@ def run_concurrently(spark: SparkSession, tasks) -> list:
     A single fit keeps only a few partitions busy per job (a boosting level,
     a network round), so ensemble members run side by side to fill the
     cluster's cores.  Every running fit caches its own training rows, so
-    the width is bounded: ``pricewright.concurrentFits`` if set, else half
-    the default parallelism, at most 8.  Each task is a zero-argument
+    the width is bounded: ``pricewright.concurrentFits`` if set, else the
+    default parallelism, at most 8.  Each task is a zero-argument
     callable; the first failure is raised.
     """
     tasks = list(tasks)
     setting = int(spark.conf.get(CONCURRENT_FITS_KEY, "0") or 0)
-    width = min(len(tasks), setting or min(8, max(1, spark.sparkContext.defaultParallelism // 2)))
+    width = min(len(tasks), setting or min(8, spark.sparkContext.defaultParallelism))
     if width <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(width) as pool:
