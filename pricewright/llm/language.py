@@ -40,30 +40,29 @@ class TrigramProfiler:
         self.symbols = np.where(alpha, np.maximum(points & 255, 1), 0).astype(np.uint8)
 
     def _add(self, out: np.ndarray, rows: list[int], parts: list[str]) -> None:
-        """Add the trigrams of ``parts`` to the vectors at ``rows``."""
-        # A gap parts the texts, so no trigram of letters crosses from one to the next.
-        joined = " ".join(parts) + " "
-        symbols = self.symbols[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
-        of = np.repeat(np.arange(len(parts)), [len(p) + 1 for p in parts])
-        keep = np.flatnonzero((symbols != 0) | (np.roll(symbols, 1) != 0))
-        s, of = symbols[keep].astype(np.int64), of[keep]
-        whole = np.flatnonzero((of[:-2] == of[2:]) & (s[1:-1] != 0))
-        codes, inverse = np.unique(s[whole] << 16 | s[whole + 1] << 8 | s[whole + 2], return_inverse=True)
-        counts = np.bincount(of[whole] * len(codes) + inverse, minlength=len(parts) * len(codes))
+        """Add the trigrams around each inner letter of ``parts`` to the vectors at ``rows``."""
+        joined = "".join(parts)
+        s = self.symbols[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.int64)
+        of = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        at = np.flatnonzero(s[1:-1]) + 1
+        at = at[of[at - 1] == of[at + 1]]
+        codes, inverse = np.unique(s[at - 1] << 16 | s[at] << 8 | s[at + 1], return_inverse=True)
+        counts = np.bincount(of[at] * len(codes) + inverse, minlength=len(parts) * len(codes))
         a, b, c = self.places
         grams = (a[codes >> 16] * b[codes >> 8 & 255] * c[codes & 255]).astype(np.float32)
         np.add.at(out, rows, counts.reshape(len(parts), -1).astype(np.float32) @ grams)
 
     def vectors(self, texts: list[str]) -> np.ndarray:
-        """One unit vector per text; zeros if it has no trigram."""
+        """One unit vector per text; zeros if it has no letter."""
         out = np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
         rows, parts, size = [], [], 0
         for row, text in enumerate(texts):
-            text = " " + text.lower()
-            # Neighbouring slices of a long text overlap by what a trigram needs.
-            for at in range(0, len(text), CHUNK):
+            # The gaps let the first and the last letter have a trigram as well.
+            text = " " + text.lower() + " "
+            # Each slice has one more character on either side than the letters it counts.
+            for at in range(1, len(text) - 1, CHUNK):
                 rows.append(row)
-                parts.append(text[max(at - 2, 0):at + CHUNK])
+                parts.append(text[at - 1:at + CHUNK + 1])
                 size += len(parts[-1])
                 if size >= CHUNK:
                     self._add(out, rows, parts)

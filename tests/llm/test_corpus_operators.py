@@ -235,6 +235,25 @@ def test_languages_are_told_apart(spark):
     assert [r.lang_pred for r in untrained] == ["und"]
 
 
+def test_only_texts_without_letters_have_no_language(spark):
+    learned = {"aa": np.ones(language.DIMENSIONS), "bb": -np.ones(language.DIMENSIONS)}
+    texts = ["a", "A.", "1 a", " é", "漢", "ab", "", " ", "1.", None]
+    out = language.identify_language(spark.createDataFrame([(t,) for t in texts], "text string"), learned).collect()
+    assert {r.text: r.lang_pred == "und" for r in out} == {
+        t: not any(c.isalpha() for c in t or "") for t in texts}
+
+
+def test_every_letter_has_one_trigram(monkeypatch):
+    text = "One, two  and\nthree"
+    profiler = language.TrigramProfiler()
+    a, b, c = profiler.places
+    codes = [profiler.symbols[ord(x)] for x in f" {text.lower()} "]
+    expected = sum(a[x].astype(int) * b[y] * c[z] for x, y, z in zip(codes, codes[1:], codes[2:]) if y)
+    for chunk in (1, 4, 5, 1000):
+        monkeypatch.setattr(language, "CHUNK", chunk)
+        assert np.allclose(profiler.vectors(["x", text])[1], expected / np.linalg.norm(expected), atol=1e-6)
+
+
 def test_quality_rules_find_the_poor_texts(spark):
     rnd = random.Random(4)
     good = [" ".join(rnd.choice(["tree", "house", "river", "walks", "slowly"]) + str(rnd.randrange(99))
