@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ SYMBOLS = "#*$%&|<>"
 #: Consecutive words that count as repeated when found twice in a text.
 WINDOW = 8
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-              "n_capitals", "n_stops", "n_lines"]
+              "n_capitals", "n_stops", "n_lines", "n_echoes"]
 #: What rules are made of: SQL over the statistics of a text with words.  All
 #: are shares that do not drift with the length of a text.
 FEATURES = {
@@ -34,6 +35,7 @@ FEATURES = {
     "repeated_words": "n_repeat_words / n_words",
     "capitals": "n_capitals / word_chars",
     "stops_per_word": "n_stops / n_words",
+    "echoes": "n_echoes / n_words",
 }
 
 
@@ -59,7 +61,10 @@ def repeated_words(words: list[bytes]) -> int:
 
 
 def describe(text: str) -> tuple[int, ...]:
-    """The ``STATISTICS`` of one text; words are parted by ASCII white space."""
+    """The ``STATISTICS`` of one text; words are parted by ASCII white space.
+
+    ``n_echoes`` counts the words that equal the word before them.
+    """
     raw = text.encode("utf-8", "surrogatepass")
     words = raw.split()
     lines = [line for line in text.split("\n") if line.strip(BLANKS)]
@@ -67,7 +72,7 @@ def describe(text: str) -> tuple[int, ...]:
     return (len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated_words(words),
             int(((letters >= 65) & (letters <= 90)).sum()), sum(map(text.count, ".,;:!?")),
-            len(lines))
+            len(lines), sum(map(eq, words, words[1:])))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

@@ -270,6 +270,17 @@ def test_quality_rules_find_the_poor_texts(spark):
     assert all(r.kept != r.base_failed for r in plain)
 
 
+def test_quality_rules_find_words_repeated_in_a_row(spark):
+    # Made-up texts: the poor ones say every word six times, like broken machine output.
+    rnd = random.Random(6)
+    plain = [["".join(rnd.choices("abdegilmnorstu", k=rnd.randint(2, 8))) for _ in range(60)] for _ in range(240)]
+    texts = [" ".join(w for w in words for _ in range(6 if i < 40 else 1)) for i, words in enumerate(plain)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 40)) for i in range(0, 240, 2)], "doc_id long, quality int")
+    out = quality.judge_quality(docs, labels).collect()
+    assert not any(r.base_failed for r in out) and all(r.kept == (r.doc_id >= 40) for r in out)
+
+
 @pytest.mark.parametrize("text", ["a b c d e f g h i " * 3, "a b c d e f g h x a b c d e f g h", "a " * 30, "a b", ""])
 def test_repeated_words_equal_brute_force(text):
     words = text.encode().split()
