@@ -109,7 +109,11 @@ CUES = "(?i)licen[sc]e|permission|redistribut"
 #: Sentences end at a mark followed by white space, at an empty line, and before
 #: a line that opens like a known sentence; other line ends may be wraps.
 OPENINGS = "|".join(sorted({" ".join(text.split()[:2]) for text in SENTENCES.values()}))
-SENTENCE_END = rf"(?<=[.!?:;])\s+|\n[\s*/#]*\n|\n(?=[\s*/#]*(?:{OPENINGS})\b)"
+#: Marks inside a known sentence end none when the same words stand around them,
+#: as in "v. 2.0"; the sentence is then compared as a whole.
+INSIDE = "|".join(rf"(?<=\b{re.escape(before)})[^A-Za-z0-9]+{after}\b" for before, after in sorted(
+    {pair for text in SENTENCES.values() for pair in re.findall(r"(\w+[.!?:;])\s+(\w+)", text)}))
+SENTENCE_END = rf"(?<=[.!?:;])(?!(?i:{INSIDE}))\s+|\n[\s*/#]*\n|\n(?=[\s*/#]*(?:{OPENINGS})\b)"
 
 
 def normal_sentence(text: str) -> str:
@@ -126,11 +130,8 @@ def normalised(sentence: Column) -> Column:
 
 
 def known_sentences() -> dict[str, str]:
-    """Normal form of each piece of a known sentence, and its identifier.
-
-    A known sentence that itself contains a sentence end is found by its last piece.
-    """
-    return {normal_sentence(re.split(SENTENCE_END, text)[-1]): name for name, text in SENTENCES.items()}
+    """Normal form of each known sentence, and its identifier."""
+    return {normal_sentence(text): name for name, text in SENTENCES.items()}
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

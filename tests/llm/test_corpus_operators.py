@@ -318,6 +318,23 @@ def test_licences_are_named_by_their_longest_rule(spark):
     assert all(re.search(licenses.CUES, s) for s in licenses.SENTENCES.values() if "License" in s)
 
 
+def test_licences_need_their_whole_sentences(spark):
+    grant = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as\n" \
+            " * published by the Free Software Foundation;\n * either version {} of the License, or (at your option)\n" \
+            " * any later version."
+    mpl = licenses.SENTENCES["mpl-grant"]
+    cases = [("Our license.\n\n2.0.\n\nNew things", []), ("Under the Eclipse Public License, v. 2.0.", []),
+             (mpl.replace("2.0", "1.1") + " See the license. 2.0. End", []), (mpl.upper() + " If a copy is missing", ["MPL-2.0"]),
+             ("/* " + mpl.replace("Mozilla ", "Mozilla\n * ").replace("v. ", "v.\n * ") + " */", ["MPL-2.0"]),
+             (grant.format("library", "Library General Public License", "2"), []),
+             (grant.format("program", "General Public License", "2"), ["GPL-2.0-or-later"]),
+             (grant.format("program", "General Public License", "3"), ["GPL-3.0-or-later"]),
+             (grant.format("library", "Lesser General Public License", "2.1"), ["LGPL-2.1-or-later"])]
+    docs = spark.createDataFrame([(t, n) for n, (t, _) in enumerate(cases)], "text string, n int")
+    assert [r.licenses for r in licenses.scan_licenses(docs).orderBy("n").collect()] == [names for _, names in cases]
+    assert all(len(re.split(licenses.SENTENCE_END, text)) == 1 for text in licenses.SENTENCES.values())
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # Made-up calls: c cites b, b cites a; d and e cite each other.
     calls = spark.createDataFrame([
