@@ -28,7 +28,7 @@ BLOCKS = CONTAINERS | frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without any main text.
 LEFT_OUT = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg "
+    "head script style noscript template nav footer aside button select textarea iframe object svg "
     "canvas dialog menu".split())
 #: Words in a class, id or role that name a part around the article.
 LEFT_OUT_NAMES = frozenset(
@@ -37,6 +37,11 @@ LEFT_OUT_NAMES = frozenset(
     "masthead topbar comment comments disqus reply replies respond share sharing social related recommended "
     "newsletter subscribe subscription signup login popup modal overlay widget complementary contentinfo "
     "search pagination pager skip".split())
+#: Classes that tell the topics of a post, and those that tell that it is one.
+TOPICS = re.compile(r"(?<![\w-])(?:category|tag)-[\w-]+")
+POSTS = frozenset("post hentry entry".split())
+#: Classes of articles that are reader comments.
+COMMENTS = frozenset("comment comments reply replies".split())
 #: Elements that a new one of the same kind closes, and where the search for it ends.
 SIBLINGS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"),
             "th": ("tr", "table"), "option": ("select",)}
@@ -44,6 +49,11 @@ SIBLINGS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",),
 MOST = 0.6
 
 
+def names_left_out(marks: str) -> bool:
+    """Whether a class, id or role names a part around the article."""
+    return not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", marks.lower()))
+
+
 class PageReader(HTMLParser):
     """Text blocks of one page, and the containers they stand in."""
 
@@ -53,24 +63,61 @@ class PageReader(HTMLParser):
         #: Of each container: its parent, its name, how much of ``path`` it has
         #: matched, and whether it is inside the whole path.
         self.containers: list[tuple[int, str, int, bool]] = [(-1, "", 0, path == [])]
-        #: Open elements: tag, container and whether their text is left out.
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]
+        #: Elements that are left out unless they hold most of the page's text, as a
+        #: form around the whole page does: the one around each, 0 for none.
+        self.doubtful: list[int] = [0]
+        #: Open elements: tag, container and doubtful element, -1 if their text is left out.
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]
         self.blocks: list[tuple[int, str, int, bool]] = []
+        #: The doubtful element of each block, and of the text that is being read.
+        self.doubts: list[int] = []
+        self.doubt = 0
         self.text: list[str] = []
         self.linked = 0
         self.heading = False
         self.feed(html)
         self.close()
         self._end_block()
+        self._settle_doubts()
 
     def _end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
                 self.blocks.append((self.open[-1][1], text, self.linked, self.heading))
+                self.doubts.append(self.doubt)
             self.text = []
         self.linked, self.heading = 0, False
 
+    def _settle_doubts(self) -> None:
+        """Take out the blocks of doubtful elements that hold at most half of the text."""
+        size = [0] * len(self.doubtful)
+        for (_, text, linked, _), doubt in zip(self.blocks, self.doubts):
+            size[doubt] += max(len(text) - linked, 0)
+        for at in range(len(size) - 1, 0, -1):
+            size[self.doubtful[at]] += size[at]
+        kept = [True]
+        for at in range(1, len(size)):
+            kept.append(kept[self.doubtful[at]] and 2 * size[at] > size[0])
+        self.blocks = [block for block, doubt in zip(self.blocks, self.doubts) if kept[doubt]]
+
+    def _left_out(self, tag: str, marks: str) -> tuple[bool, bool]:
+        """Whether an element is left out, and whether it is if it holds little text."""
+        if tag in LEFT_OUT:
+            return True, False
+        # The page's own header goes, that of an article holds its title.
+        if tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open):
+            return True, False
+        if marks and tag not in ("html", "body"):
+            # An article's classes tell its topics, too; one inside another can be a teaser.
+            if tag in ("article", "main") and not any(t == "article" for t, _, _ in self.open):
+                return not COMMENTS.isdisjoint(marks.lower().split()), False
+            if names_left_out(marks):
+                if tag not in BLOCKS or names_left_out(TOPICS.sub("", marks)):
+                    return True, False
+                return False, tag == "form" or POSTS.isdisjoint(marks.lower().split())
+        return False, tag == "form"
+
     def _close_to(self, tag: str, within: tuple[str, ...] | frozenset[str]) -> None:
         """Close the nearest ``tag`` and what it holds, unless ``within`` is nearer."""
         for at in range(len(self.open) - 1, 0, -1):
@@ -92,16 +139,17 @@ class PageReader(HTMLParser):
             return
         if tag == "body":
             self._close_to("head", ("html",))
-        _, container, left_out = self.open[-1]
+        _, container, doubt = self.open[-1]
         marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         if "-" in marks:  # "has-sidebar" says what stands beside this part
             marks = re.sub(r"\b(?:has|no|with|without)-[\w-]+", "", marks)
-        left_out = left_out or tag in LEFT_OUT or (
-            tag not in ("html", "body") and bool(marks)
-            and not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", marks.lower())))
-        # The page's own header goes, that of an article holds its title.
-        if tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open):
-            left_out = True
+        if doubt >= 0:
+            left_out, doubtful = self._left_out(tag, marks)
+            if left_out:
+                doubt = -1
+            elif doubtful:
+                self.doubtful.append(doubt)
+                doubt = len(self.doubtful) - 1
         if tag in CONTAINERS:
             classes = next((v for k, v in attrs if v and k == "class"), "")
             name = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in classes.split()})])
@@ -111,7 +159,7 @@ class PageReader(HTMLParser):
                 inside = matched == len(self.path)
             self.containers.append((container, name, matched, inside))
             container = len(self.containers) - 1
-        self.open.append((tag, container, left_out))
+        self.open.append((tag, container, doubt))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -120,8 +168,9 @@ class PageReader(HTMLParser):
             self._close_to(tag, () if tag in BLOCKS and tag != "p" else CONTAINERS)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][2]:
+        if self.open[-1][2] >= 0:
             self.text.append(data)
+            self.doubt = self.open[-1][2]
             if any(tag == "a" for tag, _, _ in self.open[-3:]):
                 self.linked += len(data)
             self.heading = self.heading or any(tag == "h1" for tag, _, _ in self.open[-3:])
@@ -196,7 +245,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Takes ``page_id``, ``url`` and ``html``; other columns are ignored.  White
     space inside a block becomes one space and blocks are joined by line feeds.
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and reader comments are left out.  A null or empty page, or one without main
+    and reader comments are left out, but not a form that holds most of the
+    page's text.  A null or empty page, or one without main
     text, gives an empty text; pages without a host name vote together;
     repeated rows each get their text.
     """

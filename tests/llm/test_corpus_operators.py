@@ -305,6 +305,24 @@ def test_main_text_leaves_out_what_stands_around_it(spark):
     assert found == sorted([(n, text) for n in (0, *range(5))] + [(5, ""), (6, ""), (7, "only words"), (8, "deep")])
 
 
+@pytest.mark.parametrize("around", [
+    "<article class='post category-social'>{}</article>", "<article class='post tag-search'>{}</article>",
+    "<main id=search-result>{}</main>", "<div class='post hentry category-social'>{}</div>",
+    "<div class='tag-menu'>{}</div>", "<form id=aspnetForm><div class=page>{}</div></form>",
+    "<form><article class='category-banner'>{}</article><form>Find</form></form>"])
+def test_main_text_stays_in_elements_named_like_other_parts(around):
+    article = "<h1>Title</h1><p>A text of some length, as articles have.<form>Sign up</form><div class=share>Share</div>"
+    page = "<body><nav>Menu</nav><ul class='category-menu'><li>Shoes</ul>" + around.format(article) + "<p class=ad>Buy"
+    assert extraction.PageReader(page).text_inside() == "Title\nA text of some length, as articles have."
+
+
+def test_main_text_of_several_posts_has_no_comments():
+    # Made-up posts and comments.
+    posts = "".join(f"<article class='post category-{c}'><p>Post on {c}</article>" for c in ("social", "ads", "food"))
+    page = f"<div>{posts}<article class=comment><p>I have read it all and liked it very much</article></div>"
+    assert extraction.PageReader(page).text_inside() == "Post on social\nPost on ads\nPost on food"
+
+
 def test_licences_are_named_by_their_longest_rule(spark):
     mit = " ".join(licenses.SENTENCES[s] for s in ("mit-grant", "mit-condition"))
     bsd = "\n * ".join(licenses.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary")).replace(", ", ",\n * ")
