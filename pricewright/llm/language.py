@@ -76,11 +76,12 @@ class TrigramProfiler:
 def learn_prototypes(labelled: DataFrame, max_docs: int = 20_000) -> dict[str, np.ndarray]:
     """One unit vector per language from ``text`` and ``lang``.
 
-    Fits on about ``max_docs`` rows, spread evenly by a hash of the text, or on
-    all rows if there are fewer.  Rows without text or language are left out.
+    Fits on about ``max_docs`` different texts, spread evenly by their hash, or
+    on all if there are fewer; copies of a text count once.  Rows without text
+    or language are left out.
     """
     usable = bounded_sample(labelled.where("text is not null and lang is not null")
-                            .select("text", "lang"), "text", max_docs)
+                            .select("text", "lang"), ["text", "lang"], max_docs)
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         profiler, sums = TrigramProfiler(), {}

@@ -179,7 +179,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     marked = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.min("quality").alias("quality"))
-    known = bounded_sample(marked, "doc_id", max_labelled).join(described.where(~failed), "doc_id")
+    known = bounded_sample(marked, ["doc_id"], max_labelled).join(described.where(~failed), "doc_id")
     # At most the documented number of labelled rows, a few numbers each.
     rows = known.select("quality", *[F.expr(sql).alias(name) for name, sql in FEATURES.items()]).toPandas()
     rows = rows.sort_values(list(rows.columns), ignore_index=True)

@@ -24,12 +24,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
-    """About ``max_rows`` rows, spread evenly by a hash of ``key``; all if fewer."""
-    rows = df.count()
-    if rows <= max_rows:
-        return df
-    return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(max_rows / rows * (1 << 30)))
+def bounded_sample(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
+    """About ``max_rows`` rows, spread evenly by a hash of ``keys``; all if fewer.
+
+    Rows with equal ``keys`` count as one, and one of them is returned, so a
+    value that many rows share takes no more room than any other.
+    """
+    mark = F.xxhash64(*keys)
+    rows = df.select(mark.alias("mark")).distinct().count()
+    if rows > max_rows:
+        df = df.where(F.pmod(mark, F.lit(1 << 30)) < int(max_rows / rows * (1 << 30)))
+    return df.dropDuplicates(keys)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

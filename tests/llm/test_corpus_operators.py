@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricewright.llm import (decontamination, extraction, language, licenses, lines, packing, quality, simhash,
                              toolcalls, wavelet)
-from pricewright.llm.shared import connected_components
+from pricewright.llm.shared import bounded_sample, connected_components
 from pricewright.llm.tokens import WordwiseEncoder
 
 LONG = "alpha beta gamma delta " * 20_000
@@ -243,6 +243,17 @@ def test_only_texts_without_letters_have_no_language(spark):
         t: not any(c.isalpha() for c in t or "") for t in texts}
 
 
+def test_copies_of_a_text_do_not_sway_its_language(spark):
+    texts = spark.range(2000).selectExpr("concat('text ', sha2(string(id), 256)) as text", "'aa' as lang")
+    # The text that a sample takes first.
+    common = texts.orderBy(F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30))).limit(1)
+    copied = texts.unionByName(common.crossJoin(spark.range(1000)).drop("id")).cache()
+    once, often = (language.learn_prototypes(df)["aa"] for df in (texts, copied))
+    assert np.allclose(once, often)
+    drawn = bounded_sample(copied, ["text", "lang"], 200)
+    assert 140 < drawn.count() < 260 and drawn.join(common, "text").count() == 1
+
+
 def test_every_letter_has_one_trigram(monkeypatch):
     text = "One, two  and\nthree"
     profiler = language.TrigramProfiler()
