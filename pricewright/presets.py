@@ -107,6 +107,20 @@ CV_DROP = ["seller", "offerType", "creat_year", "creat_month", "bodyType", "gear
            "body_price_std", "brand_gear_price_std", "brand_age_kilometer_median",
            "brand_gear_price_median"]
 
+# Group statistics that belong to each feature recipe:
+# (key columns, output prefix, columns, statistics).
+_PRICE_SPREAD = ["mean", "median", "std"]
+_BRAND_PRICE = [(["brand"], "brand_", ["price"], [*_PRICE_SPREAD, "min", "max", "count"])]
+_PAIR_STATS = [(["brand", "model"], "", ["price", "power", "kilometer"], _PRICE_SPREAD),
+               (["brand", "car_age_year"], "brand_age_", ["price", "power", "kilometer"], _PRICE_SPREAD)]
+_WIDE_STATS = [(["brand"], "brand_", ["price"], _PRICE_SPREAD), (["brand"], "brand_", ["notRepairedDamage"], ["mean"]),
+               (["model"], "model_", ["price"], _PRICE_SPREAD), (["bodyType"], "body_", ["price"], _PRICE_SPREAD),
+               (["brand", "gearbox"], "brand_gear_", ["price"], _PRICE_SPREAD), *_PAIR_STATS]
+RECIPE_STATISTICS = {"basic": _BRAND_PRICE, "clean": _BRAND_PRICE, "audit": _BRAND_PRICE,
+                     "bucketed": _BRAND_PRICE + _PAIR_STATS, "extended": _WIDE_STATS, "cv": _WIDE_STATS}
+# Weak columns that a recipe's models leave out.
+RECIPE_DROP = {"extended": [*CV_DROP, "usage_bucket"], "cv": CV_DROP}
+
 # Bucket labels the models treat as categories.
 CATEGORICAL_FEATURES = ["power_bucket", "kilometer_bucket", "age_bucket"]
 

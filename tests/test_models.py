@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from pricewright.models import neural, trees
-from pricewright.plans import common
+from pricewright import presets
+from pricewright.models import boosting, neural, trees
+from pricewright.operators import splits
+from pricewright.plans import common, recipes
 from pricewright.plans import trees as tree_jobs
 
 
@@ -29,10 +33,48 @@ def test_trees_beat_median_on_quarter_holdout(spark, data_dir, settings):
     assert mae <= 0.75 * _median_mae(fit, valid)
 
 
-def test_patience_rule():
-    curve = [5, 4, 3, 3.5, 3.2, 3.1, 3.05, 3.01]
-    assert trees.patience_stop(curve, 3) == (3, 6)
-    assert trees.patience_stop([3, 2, 1], 5) == (3, 3)
+def test_boosting_goes_on_until_the_holdout_stops_it(spark, small_dir):
+    df = tree_jobs.basic_table(common.train(spark, small_dir))
+    fit, valid = tree_jobs.holdout_parts(df, 0.25, 42)
+    settings = trees.TreeSettings(loss="absolute", target="raw", step=1.0, depth=3)
+    model, curve = trees.grow_price_model(fit, valid, tree_jobs.basic_features(df), [], settings, patience=3, max_rounds=40)
+    best = boosting.best_round(curve)
+    assert len(curve) in (best + 3, 40) and len(model.model.trees) == best
+    pred = model.predict(valid, keep=("SaleID", "price"))
+    mae = pred.agg(F.avg(F.abs(F.col("price") - F.col("prediction")))).first()[0]
+    assert mae == pytest.approx(min(curve)) and mae <= 0.75 * _median_mae(fit, valid)
+    longer, _ = trees.grow_price_model(fit, None, tree_jobs.basic_features(df), [], settings, max_rounds=14)
+    assert len(longer.model.trees) == 14
+
+
+def test_leaves_of_absolute_error_trees_hold_medians(spark):
+    # Two groups of made-up rows; one far-off value would pull a mean, not a median.
+    rows = [(float(x), y, x == 2) for x, ys in enumerate([[1.0, 2.0, 90.0], [11.0, 12.0, 13.0], [12.0]]) for y in ys]
+    data = VectorAssembler(inputCols=["x"], outputCol="features").transform(
+        spark.createDataFrame(rows, "x double, label double, held_out boolean"))
+    learner = RandomForestRegressor(labelCol="aim", numTrees=1, bootstrap=False, maxDepth=1, minInstancesPerNode=3)
+    model, curve = boosting.grow(data, learner, True, 1.0, 1, lambda score: F.abs(F.col("label") - score), patience=5)
+    scores = {r.x: r.prediction for r in model.transform(data).collect()}
+    assert scores == {0.0: 2.0, 1.0: 12.0, 2.0: 12.0} and curve == [0.0]
+
+
+def test_recipe_price_statistics_leave_out_a_listings_own_price(spark, small_dir):
+    listings = splits.holdout_flag(common.train(spark, small_dir), "SaleID", 0.15, 1)
+    counts = {"basic": 39, "clean": 39, "audit": 39, "bucketed": 62, "extended": 63, "cv": 65}
+    assert {name: len(recipes.recipe_features(listings, name)[1]) for name in presets.RECIPE_STATISTICS} == counts
+    before = recipes.recipe_features(listings, "basic")[0].cache()
+    one = before.where("not is_valid and brand_price_count > 3").orderBy("SaleID").first()
+    changed = listings.withColumn("price", F.when(F.col("SaleID") == one.SaleID, 10**9).otherwise(F.col("price")))
+    after = recipes.recipe_features(changed, "basic")[0]
+    assert after.where(F.col("SaleID") == one.SaleID).first().brand_price_mean == one.brand_price_mean
+    assert after.where(F.col("brand") == one.brand).agg(F.max("brand_price_mean")).first()[0] > 10**6
+
+
+def test_recipes_are_ranked_by_their_holdout_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(presets, "RECIPE_STATISTICS", {k: presets.RECIPE_STATISTICS[k] for k in ("cv", "basic")})
+    rows = recipes.feature_recipe_comparison_job(spark, small_dir, patience=1).orderBy("rank").collect()
+    assert [r.rank for r in rows] == [1, 2] and rows[0].mae <= rows[1].mae
+    assert {(r.recipe, r.features) for r in rows} == {("basic", 39), ("cv", 65)} and len({r.rows for r in rows}) == 1
 
 
 def test_network_gradients_match_finite_differences():
@@ -171,17 +213,17 @@ def test_cross_fit_rerun_skips_finished_members(spark, small_dir, tmp_path, monk
     df = tree_jobs.basic_table(common.train(spark, small_dir))
     tr = splits.stratified_folds(df.withColumn("stratum", F.lit(0)), "SaleID", "stratum", 2, 42)
     te = tree_jobs.basic_table(common.test(spark, small_dir), fit_on=common.train(spark, small_dir))
-    members = [("tiny", trees.TreeSettings(loss="squared", target="log1p", max_iter=2, depth=2))]
+    members = [("tiny", trees.TreeSettings(loss="squared", target="log1p", step=1.0, depth=2))]
     names = tree_jobs.basic_features(df)
     feats = lambda d: names
     out = str(tmp_path / "fit")
-    oof_path, test_path = tree_jobs.cross_fit(tr, te, members, feats, [], out, k=2, rounds=2)
+    oof_path, test_path = tree_jobs.cross_fit(tr, te, members, feats, [], out, k=2, patience=1)
     first = spark.read.parquet(oof_path).count()
 
     def refit(*args, **kwargs):
         raise AssertionError("a finished member was fitted again")
 
-    monkeypatch.setattr(trees, "fit_price_model", refit)
-    tree_jobs.cross_fit(tr, te, members, feats, [], out, k=2, rounds=2)
+    monkeypatch.setattr(trees, "grow_price_model", refit)
+    tree_jobs.cross_fit(tr, te, members, feats, [], out, k=2, patience=1)
     assert spark.read.parquet(oof_path).count() == first == tr.count()
     assert {r.fold for r in spark.read.parquet(test_path).select("fold").distinct().collect()} == {0, 1}
