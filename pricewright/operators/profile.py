@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricewright.operators import stats
+from pricewright.operators import ranks, stats
+
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -50,16 +52,19 @@ def describe(df: DataFrame, cols: Sequence[str], exact: bool = True) -> DataFram
     """count, mean, sample std, min, quartiles and max per column.
 
     Values are unpivoted in-stage and grouped by column name, so each
-    column's summary is a separate, partially aggregated group.
+    column's summary is a separate, partially aggregated group.  Exact
+    quartiles order only the few values around each of them.
     """
     x = F.col("value")
-    q = (F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-         else F.percentile_approx(x, [0.25, 0.5, 0.75], 10000))
-    stats_ = long_values(df, cols).groupBy("column").agg(
-        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-        F.min(x).alias("min"), q.alias("q"), F.max(x).alias("max"))
-    return stats_.select("column", "count", "mean", "std", "min", F.col("q")[0].alias("p25"),
-                         F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+    long = long_values(df, cols)
+    stats_ = long.groupBy("column").agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
+        F.max(x).alias("max"), *([] if exact else [F.percentile_approx(x, QUARTILES, 10000).alias("quantiles")]))
+    if exact:
+        stats_ = stats_.join(ranks.exact_quantiles(long, "column", "value", QUARTILES).drop("n"), "column")
+    q = F.col("quantiles")
+    return stats_.select("column", "count", "mean", "std", "min", q[0].alias("p25"), q[1].alias("p50"),
+                         q[2].alias("p75"), "max")
 
 
 def missing_report(tables: dict[str, DataFrame]) -> DataFrame:
@@ -198,11 +203,11 @@ def histogram(spark: SparkSession, df: DataFrame, cols: Sequence[str], bins: int
 
 def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Quartiles, 1.5-IQR fences, whiskers and outlier counts per column."""
-    arr = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    qrow = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(c) for c in cols]).first()
+    qrow = {r["column"]: r["quantiles"] for r in
+            ranks.exact_quantiles(long_values(df, cols), "column", "value", QUARTILES).collect()}
     aggs, meta = [], {}
     for c in cols:
-        if qrow[c] is None:
+        if qrow.get(c) is None:
             continue
         q1, med, q3 = qrow[c]
         iqr = q3 - q1
