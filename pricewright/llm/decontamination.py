@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewright.llm.shared import read_table, stored
+from pricewright.llm.shared import read_table, stored, unused_name
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: What stands between words: all ASCII but digits and letters.
@@ -136,6 +136,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     Rows that share a ``doc_id`` go together; rows without one all stay.
     """
+    found_id = unused_name(docs, "found_id")
     found = stored(contamination(docs, items).where("contaminated and doc_id is not null")
-                   .select(F.col("doc_id").alias("found_id")).distinct(), "contaminated")
-    return docs.join(found, F.col("doc_id") == F.col("found_id"), "left_anti")
+                   .select(F.col("doc_id").alias(found_id)).distinct(), "contaminated")
+    return docs.join(found, F.col("doc_id") == F.col(found_id), "left_anti")

@@ -25,6 +25,8 @@ CONTAINERS = frozenset("html body main article section div td center".split())
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table thead tbody tfoot tr th caption blockquote pre hr address "
     "figure figcaption header footer nav aside form fieldset details summary".split())
+#: Elements whose class, id or role can name a part of the page.  Identifiers of headings come from their text.
+NAMED_PARTS = BLOCKS - frozenset("html body h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements without any main text.
 LEFT_OUT = frozenset(
@@ -108,12 +110,12 @@ class PageReader(HTMLParser):
         # The page's own header goes, that of an article holds its title.
         if tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open):
             return True, False
-        if marks and tag not in ("html", "body"):
+        if marks and tag in NAMED_PARTS:
             # An article's classes tell its topics, too; one inside another can be a teaser.
             if tag in ("article", "main") and not any(t == "article" for t, _, _ in self.open):
                 return not COMMENTS.isdisjoint(marks.lower().split()), False
             if names_left_out(marks):
-                if tag not in BLOCKS or names_left_out(TOPICS.sub("", marks)):
+                if names_left_out(TOPICS.sub("", marks)):
                     return True, False
                 return False, tag == "form" or POSTS.isdisjoint(marks.lower().split())
         return False, tag == "form"
@@ -222,7 +224,7 @@ def host_of(url: Column) -> Column:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The winning path of each host: ``(host, path)``, one row per host."""
+    """The path that most pages of a host agree on: ``(host, path)``; the longer texts win ties."""
     def vote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -235,8 +237,8 @@ def host_paths(pages: DataFrame) -> DataFrame:
 
     votes = (pages.where("html is not null").select(host_of(F.col("url")).alias("host"), "html")
              .mapInPandas(vote, "host string, path string, size long")
-             .groupBy("host", "path").agg(F.sum("size").alias("votes")))
-    return votes.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path"))
+             .groupBy("host", "path").agg(F.count("*").alias("votes"), F.sum("size").alias("size")))
+    return votes.groupBy("host").agg(F.max_by("path", F.struct("votes", "size", "path")).alias("path"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

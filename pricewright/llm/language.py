@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm.shared import bounded_sample, read_table
+from pricewright.llm.shared import bounded_sample, read_table, unused_name
 
 #: Length of the vectors, and the seed of the letters' vectors.
 DIMENSIONS = 512
@@ -123,10 +123,10 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Dat
             yield pd.DataFrame({"lang": names[best], "score": np.clip(score, 0, 1).astype(float)})
 
     kept = [docs[c] for c in docs.columns if c not in ("lang_pred", "score")]
-    guess = predict(docs["text"]).alias("guess")
-    return docs.select(*kept, guess).select(
+    guess = unused_name(docs, "guess")
+    return docs.select(*kept, predict(docs["text"]).alias(guess)).select(
         *[c for c in docs.columns if c not in ("lang_pred", "score")],
-        F.col("guess.lang").alias("lang_pred"), F.col("guess.score").alias("score"))
+        F.col(guess)["lang"].alias("lang_pred"), F.col(guess)["score"].alias("score"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -143,10 +143,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language, by ``identify_language``.
+    """The rows of ``docs`` whose text is in some language, with ``lang`` as ``identify_language`` finds it.
 
     Prototypes are learned from the documents' own ``text`` and ``lang``.
-    Texts without a letter and null texts go.
+    Texts without a letter and null texts go.  If no document has a language,
+    there is nothing to learn from, and all other texts stay as they are.
     """
-    named = identify_language(docs, learn_prototypes(docs))
-    return named.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    prototypes = learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    named = identify_language(docs, prototypes)
+    return named.where(F.col("lang_pred") != UNKNOWN).select(
+        *[F.col("lang_pred").alias(c) if c == "lang" else c for c in docs.columns])

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewright.llm.shared import read_table, stored
+from pricewright.llm.shared import read_table, stored, unused_name
 
 #: What is stripped from both ends of a line before lines are compared.
 BLANKS = " \t\n\x0b\f\r"
@@ -174,12 +174,13 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40)
     n_lines = F.coalesce(F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))),
                          F.lit(0)) + 1
     others = [docs[c] for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    reduced = joined.select(*others, text.alias("text"), n_lines.cast("long").alias("n_lines"), left.alias("left_lines"))
+    left_lines = unused_name(docs, "left_lines")
+    reduced = joined.select(*others, text.alias("text"), n_lines.cast("long").alias("n_lines"), left.alias(left_lines))
     return reduced.select(
-        *[F.when(F.col("left_lines").isNull(), F.col("text")).otherwise(F.array_join("left_lines", "\n")).alias("text")
+        *[F.when(F.col(left_lines).isNull(), F.col("text")).otherwise(F.array_join(left_lines, "\n")).alias("text")
           if c == "text" else reduced[c] for c in docs.columns if c not in ("n_lines", "n_dropped")],
         "n_lines",
-        F.when(F.col("left_lines").isNull(), 0).otherwise(F.col("n_lines") - F.size("left_lines")).cast("long").alias("n_dropped"))
+        F.when(F.col(left_lines).isNull(), 0).otherwise(F.col("n_lines") - F.size(left_lines)).cast("long").alias("n_dropped"))
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

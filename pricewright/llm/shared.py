@@ -24,6 +24,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column already."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"{name}_"
+    return name
+
+
 def bounded_sample(df: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
     """About ``max_rows`` rows, spread evenly by a hash of ``keys``; all if fewer.
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricewright.llm.shared import connected_components, read_table, stored
+from pricewright.llm.shared import connected_components, read_table, stored, unused_name
 
 #: Fingerprints with at most this many differing bits are linked.
 MAX_BITS = 3
@@ -165,11 +165,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
     without any ``doc_id`` has a null ``component_id``.
     """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("node")), "distinct")
-    groups = connected_components(near_links(distinct.where("node is not null")))
-    # Documents named by the same fingerprint share its smallest id.
-    named = distinct.join(groups, "node", "left").select(
-        "fp", F.coalesce("component", "node").alias("component_id"))
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct")
+    # Fingerprints are linked, whether or not their documents have an id.
+    groups = connected_components(near_links(distinct.select("fp", F.col("fp").alias("node"))))
+    grouped = distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component"))
+    names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = grouped.join(names, "component").select("fp", "component_id")
     return prints.join(named, "fp", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
@@ -187,12 +189,13 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
     they are few.  Of rows that agree in ``doc_id`` and ``text`` one stays; rows
     without ``doc_id`` cannot be told apart and all stay.
     """
+    known_id = unused_name(docs, "known_id")
     ids = stored(near_duplicates(docs, shingle).where("doc_id is not null").groupBy(
-        F.col("doc_id").alias("known_id")).agg(
+        F.col("doc_id").alias(known_id)).agg(
             F.max(F.col("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("n")), "groups")
-    match = F.col("doc_id") == F.col("known_id")
-    left = docs.join(stored(ids.where("not stays or n > 1").select("known_id"), "left-out"), match, "left_anti")
-    repeated = stored(ids.where("stays and n > 1").select("known_id"), "repeated-ids")
+    match = F.col("doc_id") == F.col(known_id)
+    left = docs.join(stored(ids.where("not stays or n > 1").select(known_id), "left-out"), match, "left_anti")
+    repeated = stored(ids.where("stays and n > 1").select(known_id), "repeated-ids")
     if repeated.isEmpty():
         return left
     return left.unionByName(docs.join(repeated, match, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -400,3 +400,55 @@ def test_empty_tables_give_empty_results(spark, docs, tmp_path):
                licenses.scan_licenses(none)]
     assert [r.count() for r in results] == [0] * len(results)
     assert decontamination.contamination(docs, items).where("contaminated").count() == 0
+
+
+def test_fingerprints_without_an_id_still_link_groups(spark, monkeypatch):
+    # Bits 0 and 0b111111 are only linked through 0b111, which no document with an id has.
+    rows = [(5, 0), (None, 0b111), (3, 0b111111), (9, 1 << 40 | 1 << 50 | 1 << 60 | 0b11 << 20)]
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, shingle: spark.createDataFrame(rows, "doc_id long, fp long"))
+    out = {r.doc_id: r.component_id for r in simhash.near_duplicates(spark.range(1)).collect()}
+    assert out == {5: 3, None: 3, 3: 3, 9: 9}
+
+
+def test_language_stage_keeps_texts_when_no_language_is_known(spark):
+    rows = [(1, "plain words", None), (2, "...", None), (3, None, None), (4, "É", None)]
+    kept = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
+def test_language_stage_corrects_labels(spark):
+    texts = {"en": "the house and the garden were with the other things ", "de": "das haus und der garten waren nicht schlecht "}
+    rows = [(i, texts[lang] * 3 + str(i), lang) for i in range(20) for lang in texts]
+    rows += [(100, texts["de"] * 4, None), (101, "123", "en")]
+    kept = language.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert kept.columns == ["doc_id", "text", "lang"] and kept.count() == 41
+    assert kept.where("doc_id = 100").first().lang == "de"
+
+
+def test_columns_named_like_inner_ones_are_kept(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text, 1, 2, 3, 4), (2, text, 1, 2, 3, 4)],
+                                 "doc_id long, text string, guess int, left_lines int, known_id int, found_id int")
+    items = spark.createDataFrame([("a", "quite other words")], "item_id string, text string")
+    prototypes = language.learn_prototypes(docs.withColumn("lang", F.lit("en")))
+    for out, rows in ((language.identify_language(docs, prototypes), 2), (lines.drop_repeated_lines(docs), 2),
+                      (simhash.keep_one_per_group(docs), 1), (decontamination.remove_contaminated(docs, items), 2)):
+        found = out.collect()
+        assert len(found) == rows and {(r.guess, r.left_lines, r.known_id, r.found_id) for r in found} == {(1, 2, 3, 4)}
+
+
+@pytest.mark.parametrize("part", ["<h2 id='search'>Search</h2>", "<h3 id='related-work'>Related work</h3>",
+                                  "<p>Only <span class='share'>30 percent</span> came.</p>"])
+def test_headings_and_words_are_not_parts_of_the_page(part):
+    page = f"<html><body><article><p>{'Some words. ' * 9}</p>{part}</article></body></html>"
+    assert re.sub("<.*?>", "", part) in extraction.PageReader(page).text_inside()
+
+
+def test_one_long_odd_page_does_not_outvote_its_host(spark):
+    page = ("<html><body><div class='top'>Site name</div><article class='story'><h1>Title</h1><p>Many words of article {} that say what is new.</p>"
+            "</article><div class='more'>Other stories</div></body></html>")
+    pages = [(i, "https://site.example/a", page.format(i)) for i in range(20)]
+    pages.append((99, "https://site.example/b", f"<html><body><p>{'One long page. ' * 900}</p><p>End.</p></body></html>"))
+    out = extraction.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    texts = {r.page_id: r.text for r in out.collect()}
+    assert all(texts[i] == f"Title\nMany words of article {i} that say what is new." for i in range(20)) and texts[99].endswith("End.")
