@@ -32,7 +32,7 @@ SHARDS = 3
 PLACE_BITS = 24
 NEVER = 255
 #: Characters that tasks count at once.
-TOGETHER = 1 << 23
+TOGETHER = 1 << 22
 
 #: Bytes as they are compared: A-Z lower-cased, tabs as blanks, and the characters that end a piece as line feeds.
 BYTES = bytes(10 if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b
