@@ -131,8 +131,7 @@ SELECT (SELECT count(*) FROM car_feed)::BIGINT AS records, (SELECT count(*) FROM
     (SELECT count(*) FROM o WHERE event_time < pm)::BIGINT AS out_of_order"""
 
 
-def feed_watermarked_daily_counts(spark: SparkSession, root: str, work: str | None = None,
-                                  max_files_per_trigger: int | None = 1) -> DataFrame:
+def feed_watermarked_daily_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Daily counts behind a one-day watermark, each day written once it closes.
 
     The stored feed is replayed by arrival day, so that records that came more
@@ -142,12 +141,15 @@ def feed_watermarked_daily_counts(spark: SparkSession, root: str, work: str | No
     input ends are not yet emitted.
     """
     work = work or scratch_path(spark, "feed-watermark")
-    counts = S.watermarked_daily_counts(S.read_feed_stream(
-        spark, S.replay_by_arrival_day(common.feed(spark, root), work), "*.parquet", max_files_per_trigger))
-    query = (counts.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+
+    def take_in(landing: str) -> None:
+        counts = S.watermarked_daily_counts(S.read_feed_stream(spark, landing, "*.parquet"))
+        query = (counts.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+
+    S.replay_by_arrival_day(common.feed(spark, root), work, take_in)
     return spark.read.schema("day date, records bigint, priced bigint").parquet(f"{work}/out")
 
 

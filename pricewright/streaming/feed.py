@@ -50,13 +50,14 @@ def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "car_feed*
     return reader.parquet(folder)
 
 
-def replay_by_arrival_day(feed: DataFrame, folder: str) -> str:
-    """Write a stored feed as files that a stream meets in the order of arrival.
-
-    A watermark only moves between micro-batches, so a feed kept as one file
-    would never have late records.  File streams take the oldest file first;
-    the records of each arrival day are written after those of the day before.
-    Returns the folder to stream from.
+def replay_by_arrival_day(feed: DataFrame, folder: str, process: Callable[[str], None]) -> None:
+    """Replay a stored feed day by day, in the order of arrival.
+
+    A watermark only moves between micro-batches, so a feed read at once would
+    never have late records, and one read file by file would have too many if a
+    day fills several files.  Each arrival day's records are therefore added to
+    the streamed folder together, and ``process`` is called with that folder to
+    take them in as one batch.
     """
     day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
     by_day, landing = f"{folder}/by-day", f"{folder}/landing"
@@ -67,7 +68,7 @@ def replay_by_arrival_day(feed: DataFrame, folder: str) -> str:
     stored = spark.read.parquet(by_day).select(F.col("arrived").cast("string")).distinct().collect()
     for (arrived,) in sorted(stored):
         spark.read.schema(feed.schema).parquet(f"{by_day}/arrived={arrived}").write.mode("append").parquet(landing)
-    return landing
+        process(landing)
 
 
 def run_stream(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:

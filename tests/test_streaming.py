@@ -125,10 +125,13 @@ def test_price_cut_after_sixty_quiet_days_is_reported(spark, small_dir):
         (1, 900, "2016-03-01 10:00:00", "2016-03-01 10:01:00"), (2, 500, "2016-04-01 10:00:00", "2016-04-01 10:01:00"),
         (1, 800, "2016-04-30 10:00:00", "2016-04-30 10:01:00"), (2, 600, "2016-05-02 10:00:00", "2016-05-02 10:01:00")])
     work = tempfile.mkdtemp(prefix="quiet-")
-    stream = S.read_feed_stream(spark, S.replay_by_arrival_day(rows, work), "*.parquet", 1)
-    query = (S.price_cut_alerts(stream).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{work}/ck").option("path", f"{work}/out").trigger(availableNow=True).start())
-    query.awaitTermination()
+
+    def take_in(landing):
+        stream = S.read_feed_stream(spark, landing, "*.parquet")
+        (S.price_cut_alerts(stream).writeStream.format("parquet").outputMode("append").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start().awaitTermination())
+
+    S.replay_by_arrival_day(rows, work, take_in)
     cuts = spark.read.schema(S.CUT_ALERT_SCHEMA).parquet(f"{work}/out").collect()
     assert [(r.SaleID, r.previous_price, r.price) for r in cuts] == [(1, 900, 800)]
 
@@ -144,3 +147,18 @@ def test_records_behind_the_watermark_are_dropped(spark, small_dir):
     rows.write.parquet(f"{root}/car_feed.parquet")
     days = {str(r.day): (r.records, r.priced) for r in feed.feed_watermarked_daily_counts(spark, root).collect()}
     assert days == {"2016-03-01": (2, 1), "2016-03-04": (1, 1), "2016-03-05": (1, 1)}
+
+
+def test_days_that_fill_several_files_lose_no_records(spark, small_dir):
+    # On March 3rd a record of March 1st arrives after one that would close that day.
+    rows = _made_up_feed(spark, small_dir, [
+        (1, 900, "2016-03-01 10:00:00", "2016-03-01 10:01:00"), (2, 500, "2016-03-03 20:00:00", "2016-03-03 20:01:00"),
+        (3, 500, "2016-03-01 22:00:00", "2016-03-03 21:00:00"), (4, 500, "2016-03-05 10:00:00", "2016-03-05 10:01:00")])
+    root = tempfile.mkdtemp(prefix="files-")
+    rows.write.parquet(f"{root}/car_feed.parquet")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    try:
+        days = {str(r.day): r.records for r in feed.feed_watermarked_daily_counts(spark, root).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert days == {"2016-03-01": 2, "2016-03-03": 1}
