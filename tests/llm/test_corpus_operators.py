@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import re
@@ -387,6 +388,70 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert toolcalls.link_tool_calls(calls.limit(0), results.limit(0), tools.limit(0)).count() == 0
 
 
+def test_real_forms_of_licences_are_known(spark):
+    known = licenses.SENTENCES
+    bsd = "\n".join(f"{i}. {known[s]}" for i, s in enumerate(("bsd-source", "bsd-binary", "bsd-endorse"), 1))
+    grant = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as\n" \
+            "published by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version."
+    cases = [(known["bsd-grant"] + "\n\n" + bsd.replace("<name>", name), ["BSD-3-Clause"])
+             for name in ("the copyright holder", "Example Inc.", "the University of\n * Somewhere, Ltd.")]
+    cases += [
+        ("This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy", ["Unlicense"]),
+        (grant.format("Affero General Public License"), ["AGPL-3.0-or-later"]),
+        (grant.format("Lesser General Public License"), ["LGPL-3.0-or-later"]),
+        ("      GNU AFFERO GENERAL PUBLIC LICENSE\n         Version 3, 19 November 2007\n\n Copyright", ["AGPL-3.0"]),
+        ("2. Grant of Copyright License. " + known["apache-copyright"].replace(" a perpetual", " a\n      perpetual"), ["Apache-2.0"]),
+        ("// SPDX-License-Identifier: MIT\n#include <x>", ["MIT"]), ("# spdx-license-identifier: Unknown-1", []),
+        ("/* SPDX-License-Identifier: (gpl-2.0-only OR BSD-3-Clause) */\r\nint x;", ["BSD-3-Clause", "GPL-2.0-only"]),
+        ("SPDX-License-Identifier:", []), ("Released under the MIT License.\nSPDX-License-Identifier: MIT", ["MIT"])]
+    docs = spark.createDataFrame([(t, n) for n, (t, _) in enumerate(cases)], "text string, n int")
+    assert [r.licenses for r in licenses.scan_licenses(docs).orderBy("n").collect()] == [names for _, names in cases]
+
+
+CALLS = "conv_id long, turn long, call_id string, tool string, arguments string"
+RESULTS = "conv_id long, turn long, call_id string, content string"
+
+
+def test_identifiers_that_are_used_again_keep_every_call(spark):
+    # Made-up calls that number their identifiers anew; turn 2500 lies in another range of turns.
+    calls = spark.createDataFrame([
+        (1, 1, "call_0", "get", '{"key": "first"}'), (1, 3, "call_0", "get", '{"key": {"$from": "call_0"}}'),
+        (1, 3, "call_1", "get", '{"key": {"$from": "call_0"}}'), (1, 2500, "call_0", "get", '{"key": "last"}'),
+        (1, None, "n", "get", '{"key": "k"}')], CALLS)
+    results = spark.createDataFrame([
+        (1, 2, "call_0", "A"), (1, 4, "call_0", "B"), (1, 4, "call_0", "C"), (1, 2499, "call_1", "D"),
+        (1, 9000, "call_0", "E"), (1, None, "n", "F"), (1, None, "none", "G")], RESULTS)
+    tools = spark.createDataFrame([("get", "key", "string", True)], "tool string, name string, type string, required boolean")
+    out = toolcalls.link_tool_calls(calls, results, tools).collect()
+    found = sorted((r.call_id, r.turn or 0, json.loads(r.message).get("result"), r.level, r.status) for r in out)
+    assert found == [("call_0", 1, "A", 0, "linked"), ("call_0", 3, "B", 1, "linked"), ("call_0", 3, "C", 1, "linked"),
+                     ("call_0", 2500, "E", 0, "linked"), ("call_1", 3, "D", 2, "linked"), ("n", 0, "F", 0, "linked"),
+                     ("none", 0, "G", 0, "orphan")]
+
+
+def test_long_chains_of_citations_need_no_rounds(spark, monkeypatch):
+    # Made-up calls, each citing the one before.
+    calls = spark.createDataFrame([(1, i, f"c{i}", "get", f'{{"key": {{"$from": "c{i - 1}"}}}}') for i in range(1000)], CALLS)
+    written = []
+    store = toolcalls.stored
+    monkeypatch.setattr(toolcalls, "stored", lambda df, purpose: written.append(purpose) or store(df, purpose))
+    out = toolcalls.link_tool_calls(calls, spark.createDataFrame([], RESULTS), spark.createDataFrame(
+        [("get", "key", "string", True)], "tool string, name string, type string, required boolean"))
+    assert out.where("level = turn").count() == 1000 and written == ["calls", "citations", "citations"]
+
+
+def test_equal_json_values_have_one_form(spark):
+    forms = [(['100', '1e2', '100.0', '1.0E+2', '0.1e3'], '100'), (['0.00000015', '1.5e-7', '15e-8'], '0.00000015'),
+             (['-1.5', '-15e-1', '-0.15e1'], '-1.5'), (['0', '0.0', '0e5', '-0.0'], '0'), (['1e21'], '1' + '0' * 21),
+             (['12345678.5', '1.23456785e7'], '12345678.5'),
+             (['{"b": [1e1, "1.0 \\" 1E5"], "a": 2.50}'], '{"a":2.5,"b":[10,"1.0 \\" 1E5"]}'), (['{', ''], None),
+             (['{"long": "' + 'x\\n' * 50000 + '", "n": 1e0}'], '{"long":"' + 'x\\n' * 50000 + '","n":1}')]
+    rows = spark.createDataFrame([(text, want) for texts, want in forms for text in texts], "text string, want string")
+    out = rows.select("text", "want", toolcalls.canonical_json(F.col("text")).alias("got")).collect()
+    assert [(r.text[:40], r.got[:80]) for r in out if r.got and r.got != r.want] == []
+    assert all((r.got is None) == (r.want is None) for r in out)
+
+
 def test_empty_tables_give_empty_results(spark, docs, tmp_path):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
