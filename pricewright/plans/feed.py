@@ -71,7 +71,7 @@ def feed_sliding_brand_activity(spark: SparkSession, root: str, work: str | None
     history = f"{work}/history"
 
     def compute(h: DataFrame) -> DataFrame:
-        return S.sliding_brand_activity(h).withColumn("day", F.to_date("window_start"))
+        return S.sliding_brand_activity(h).withColumn("day", S.utc_day("window_start"))
 
     _history(spark, root, work, S.refresh_days(report, compute, history, also_previous_day=True))
     return S.read_report(spark, report).select("window_start", "brand", "listings", "records")
@@ -208,7 +208,7 @@ def feed_listing_changes_by_region(spark: SparkSession, root: str) -> DataFrame:
                .withColumn("prev_price", F.last("price", ignorenulls=True).over(earlier)))
     revision = F.col("event_time") > F.col("first_time")
     cut = revision & (F.col("price") < F.col("prev_price"))
-    return (flagged.groupBy("regionCode", F.to_date("event_time").alias("day"))
+    return (flagged.groupBy("regionCode", S.utc_day("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("version") == 1).alias("new_listings"),
                  F.count_if(revision).alias("revisions"), F.count_if(cut).alias("price_cuts"),
                  F.avg(F.when(cut, (F.col("prev_price") - F.col("price")) / F.col("prev_price"))).alias("mean_cut_share")))
@@ -237,7 +237,7 @@ def feed_price_drift(spark: SparkSession, root: str) -> DataFrame:
     brand's labelled listings; it is null for brands without sales.
     """
     asks = (common.feed(spark, root).dropDuplicates().where(F.col("price").isNotNull())
-            .groupBy("brand", F.to_date(F.date_trunc("week", "event_time")).alias("week"))
+            .groupBy("brand", F.trunc(S.utc_day("event_time"), "week").alias("week"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.median(F.col("price").cast("double")).alias("median_asking_price")))
     sales = (common.train(spark, root).where(F.col("price").isNotNull() & F.col("brand").isNotNull())

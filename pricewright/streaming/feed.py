@@ -41,6 +41,11 @@ def record_key(cols: Sequence[str] = RECORD_COLUMNS) -> Column:
     return F.md5(F.concat_ws("\u0001", *parts))
 
 
+def utc_day(time: Column | str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "car_feed*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed files of ``folder`` as a stream with the explicit feed schema."""
@@ -59,9 +64,8 @@ def replay_by_arrival_day(feed: DataFrame, folder: str, process: Callable[[str],
     the streamed folder together, and ``process`` is called with that folder to
     take them in as one batch.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
     by_day, landing = f"{folder}/by-day", f"{folder}/landing"
-    (feed.withColumn("arrived", F.coalesce(day.cast("string"), F.lit("0000"))).hint("rebalance", "arrived")
+    (feed.withColumn("arrived", F.coalesce(utc_day("received_at").cast("string"), F.lit("0000"))).hint("rebalance", "arrived")
      .write.partitionBy("arrived").parquet(by_day))
     # One value per calendar day.
     spark = feed.sparkSession
@@ -178,7 +182,7 @@ def current_listings(spark: SparkSession, table: str) -> DataFrame:
 
 def history_rows(records: DataFrame) -> DataFrame:
     return (records.withColumn("record_key", record_key())
-            .withColumn("event_date", F.to_date("event_time")))
+            .withColumn("event_date", utc_day("event_time")))
 
 
 def append_history_batch(history: str, after: Callable[[DataFrame, int, list], None] | None = None):
@@ -249,7 +253,7 @@ def daily_brand_windows(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("SaleID").alias("listings"),
                  F.count("price").alias("priced"), F.avg("price").alias("mean_price"),
                  F.max("price").alias("max_price"))
-            .select(F.to_date("w.start").alias("day"), "brand", "records", "listings", "priced",
+            .select(utc_day("w.start").alias("day"), "brand", "records", "listings", "priced",
                     "mean_price", "max_price"))
 
 
@@ -270,7 +274,7 @@ def delay_seconds() -> Column:
 def late_arrival_report(records: DataFrame, late_after: int = 3600) -> DataFrame:
     """Per event day: records, records later than ``late_after`` seconds, share and worst delay."""
     micros = F.unix_micros("received_at") - F.unix_micros("event_time")
-    return (records.groupBy(F.to_date("event_time").alias("day"))
+    return (records.groupBy(utc_day("event_time").alias("day"))
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(micros > F.lit(late_after * 1_000_000)).alias("late"),
                  F.max(micros).alias("__max"))
@@ -328,7 +332,7 @@ def watermarked_daily_counts(stream: DataFrame, delay: str = "1 day") -> DataFra
     deduped = stream.withWatermark("event_time", delay).dropDuplicatesWithinWatermark()
     return (deduped.groupBy(w.alias("w"))
             .agg(F.count(F.lit(1)).alias("records"), F.count("price").alias("priced"))
-            .select(F.to_date("w.start").alias("day"), "records", "priced"))
+            .select(utc_day("w.start").alias("day"), "records", "priced"))
 
 
 # ---------------------------------------------------------------- stateful price-cut alerts

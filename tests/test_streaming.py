@@ -162,3 +162,21 @@ def test_days_that_fill_several_files_lose_no_records(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     assert days == {"2016-03-01": 2, "2016-03-03": 1}
+
+
+def test_days_are_the_same_in_another_time_zone(spark, small_dir):
+    jobs = (feed.feed_daily_brand_windows, feed.feed_late_arrival_report, feed.feed_listing_changes_by_region,
+            feed.feed_price_drift)
+
+    def days(job):
+        column = "week" if job is feed.feed_price_drift else "day"
+        return {(r.day, r.n) for r in job(spark, small_dir).groupBy(F.col(column).cast("string").alias("day"))
+                .agg(F.sum("records").alias("n")).collect()}
+
+    expected = [days(job) for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [days(job) for job in jobs] == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
