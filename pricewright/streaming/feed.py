@@ -48,11 +48,14 @@ def utc_day(time: Column | str) -> Column:
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "car_feed*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed files of ``folder`` as a stream with the explicit feed schema."""
-    reader = (spark.readStream.schema(feed_schema()).option("pathGlobFilter", pattern))
+    """The feed tables of ``folder`` as a stream with the explicit feed schema.
+
+    ``pattern`` names the tables; each is one file or a folder of part files.
+    """
+    reader = spark.readStream.schema(feed_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def replay_by_arrival_day(feed: DataFrame, folder: str, process: Callable[[str], None]) -> None:

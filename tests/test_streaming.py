@@ -8,6 +8,7 @@ import tempfile
 import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from pricewright.plans import feed
@@ -51,6 +52,17 @@ def test_upsert_is_batch_and_restart_invariant(spark, data_dir):
     assert whole.count() == whole.select("SaleID").distinct().count()
 
 
+@pytest.mark.parametrize("job", [
+    feed.feed_price_cut_alerts, feed.feed_comparable_prices])
+def test_feed_stored_as_a_folder_of_part_files_is_read_whole(spark, small_dir, job):
+    root = tempfile.mkdtemp(prefix="parts-")
+    for table in ("car_feed", "car_train"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    expected, got = (job(spark, folder).drop("mean_price", "mean_depth").cache() for folder in (small_dir, root))
+    assert expected.count() > 0
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+
+
 def test_history_appends_once_across_restarts(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     folder, names = _split_feed(spark, odd, 3)
