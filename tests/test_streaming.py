@@ -55,7 +55,7 @@ def test_upsert_is_batch_and_restart_invariant(spark, data_dir):
 @pytest.mark.parametrize("job", [
     feed.feed_price_cut_alerts, feed.feed_comparable_prices, feed.feed_cut_depth_by_age,
     feed.feed_daily_brand_windows, feed.feed_history_append, feed.feed_late_arrival_report,
-    feed.feed_listing_upsert, feed.feed_sliding_brand_activity])
+    feed.feed_listing_upsert, feed.feed_sliding_brand_activity, feed.feed_price_revisions])
 def test_feed_stored_as_a_folder_of_part_files_is_read_whole(spark, small_dir, job):
     root = tempfile.mkdtemp(prefix="parts-")
     for table in ("car_feed", "car_train"):
