@@ -131,6 +131,10 @@ SELECT (SELECT count(*) FROM car_feed)::BIGINT AS records, (SELECT count(*) FROM
     (SELECT count(*) FROM o WHERE event_time < pm)::BIGINT AS out_of_order"""
 
 
+#: Feed records for each partition of the daily counts' state.
+ROWS_PER_STATE_PARTITION = 500_000
+
+
 def feed_watermarked_daily_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Daily counts behind a one-day watermark, each day written once it closes.
 
@@ -142,14 +146,26 @@ def feed_watermarked_daily_counts(spark: SparkSession, root: str, work: str | No
     """
     work = work or scratch_path(spark, "feed-watermark")
 
-    def take_in(landing: str) -> None:
+    records, running = common.feed(spark, root), []
+
+    def start(landing: str):
         counts = S.watermarked_daily_counts(S.read_feed_stream(spark, landing, "*.parquet"))
-        query = (counts.writeStream.format("parquet").outputMode("append")
-                 .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
+        sink = (counts.writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/out"))
+        # Each batch saves every partition of the state, which holds a few days only.
+        return S.start_with_partitions(spark, sink, 2 + records.count() // ROWS_PER_STATE_PARTITION)
 
-    S.replay_by_arrival_day(common.feed(spark, root), work, take_in)
+    def take_in(landing: str) -> None:
+        if not running:
+            running.append(start(landing))
+        # Returns once the day is counted and the watermark has moved on.
+        running[0].processAllAvailable()
+
+    try:
+        S.replay_by_arrival_day(records, work, take_in)
+    finally:
+        for query in running:
+            query.stop()
     return spark.read.schema("day date, records bigint, priced bigint").parquet(f"{work}/out")
 
 

@@ -26,6 +26,7 @@ from datetime import timedelta
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricewright.sources.tables import feed_schema
 
@@ -63,18 +64,22 @@ def replay_by_arrival_day(feed: DataFrame, folder: str, process: Callable[[str],
 
     A watermark only moves between micro-batches, so a feed read at once would
     never have late records, and one read file by file would have too many if a
-    day fills several files.  Each arrival day's records are therefore added to
-    the streamed folder together, and ``process`` is called with that folder to
-    take them in as one batch.
+    day fills several files.  Each arrival day's records are therefore moved into
+    the streamed folder together, as one table, and ``process`` is called with that
+    folder to take them in as one batch.  A stream that already runs never sees
+    a part of a day.
     """
     by_day, landing = f"{folder}/by-day", f"{folder}/landing"
     (feed.withColumn("arrived", F.coalesce(utc_day("received_at").cast("string"), F.lit("0000"))).hint("rebalance", "arrived")
      .write.partitionBy("arrived").parquet(by_day))
-    # One value per calendar day.
-    spark = feed.sparkSession
-    stored = spark.read.parquet(by_day).select(F.col("arrived").cast("string")).distinct().collect()
-    for (arrived,) in sorted(stored):
-        spark.read.schema(feed.schema).parquet(f"{by_day}/arrived={arrived}").write.mode("append").parquet(landing)
+    fs, source, jvm = _fs(feed.sparkSession, by_day)
+    target = jvm.org.apache.hadoop.fs.Path(landing)
+    fs.mkdirs(target)
+    # One folder per calendar day.
+    for name in sorted(day.getPath().getName() for day in fs.listStatus(source) if day.isDirectory()):
+        day = jvm.org.apache.hadoop.fs.Path(target, f"{name.removeprefix('arrived=')}.parquet")
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(source, name), day):
+            raise OSError(f"cannot move {name} to {day}")
         process(landing)
 
 
@@ -87,6 +92,17 @@ def run_stream(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame
         raise RuntimeError(str(query.exception()))
 
 
+def start_with_partitions(spark: SparkSession, sink: DataStreamWriter, partitions: int) -> StreamingQuery:
+    """Start a stream whose state has so many partitions; a query keeps the number it starts with."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return sink.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark._jsparkSession.sessionState().newHadoopConf()

@@ -163,6 +163,18 @@ def test_records_behind_the_watermark_are_dropped(spark, small_dir):
     assert days == {"2016-03-01": (2, 1), "2016-03-04": (1, 1), "2016-03-05": (1, 1)}
 
 
+def test_daily_counts_of_a_small_feed_keep_little_state(spark, small_dir):
+    rows = _made_up_feed(spark, small_dir, [
+        (1, 900, "2016-03-01 10:00:00", "2016-03-01 10:01:00"), (2, 500, "2016-03-04 10:00:00", "2016-03-04 10:01:00")])
+    root, work = tempfile.mkdtemp(prefix="state-"), tempfile.mkdtemp(prefix="state-work-")
+    rows.write.parquet(f"{root}/car_feed.parquet")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    days = feed.feed_watermarked_daily_counts(spark, root, work).collect()
+    assert [(str(r.day), r.records) for r in days] == [("2016-03-01", 1)]
+    assert len([name for name in os.listdir(f"{work}/checkpoint/state/0") if name.isdigit()]) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 def test_days_that_fill_several_files_lose_no_records(spark, small_dir):
     # On March 3rd a record of March 1st arrives after one that would close that day.
     rows = _made_up_feed(spark, small_dir, [
