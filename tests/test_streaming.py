@@ -65,6 +65,14 @@ def test_feed_stored_as_a_folder_of_part_files_is_read_whole(spark, small_dir, j
     assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
 
 
+def test_every_listing_of_a_feed_folder_is_scored(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="scored-")
+    for table in ("car_feed", "car_train"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    scored = _rows(feed.feed_listing_scoring(spark, root, rounds=2).where("predicted_price >= 1").select("SaleID"))
+    assert scored == _rows(spark.read.parquet(f"{root}/car_feed.parquet").select("SaleID").distinct())
+
+
 def test_history_appends_once_across_restarts(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     folder, names = _split_feed(spark, odd, 3)
