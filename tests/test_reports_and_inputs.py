@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricewright.operators import assemble, profile
-from pricewright.plans import blending, common
+from pricewright.plans import blending, common, shift
 from pricewright.sources import sinks
 
 
@@ -23,6 +23,13 @@ def test_labels_become_codes_and_nominal_slots(spark):
     assert [a["name"] for a in slots["numeric"]] == ["length"]
 
 
+def test_range_numbers_count_the_edges_below_a_value(spark):
+    edges = sorted([1.0, 1.0, 2.5, *map(float, range(3, 40)), 39.0, 39.0])
+    rows = spark.createDataFrame([(edges, v / 4) for v in range(0, 170)], "edges array<double>, value double")
+    found = shift.with_range_number(rows).select("value", "range").collect()
+    assert all(r["range"] == sum(e < r.value for e in edges) for r in found)
+
+
 def test_overview_lists_every_column_even_of_empty_tables(spark):
     tables = {"full": spark.createDataFrame([(1, "x"), (2, None)], "a long, b string"),
               "empty": spark.createDataFrame([], "c double")}
