@@ -23,6 +23,19 @@ def test_labels_become_codes_and_nominal_slots(spark):
     assert [a["name"] for a in slots["numeric"]] == ["length"]
 
 
+def test_few_labels_are_sent_to_the_rows_however_many_rows_there_are(spark):
+    rows = spark.range(200_000).select("id", F.concat(F.lit("class "), F.col("id") % 3).alias("size"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "100k")
+    try:
+        coded = assemble.apply_codes(rows, assemble.label_codes(rows, ["size"]))
+        assert "SortMergeJoin" not in coded._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert {r["size"]: r["count"] for r in coded.groupBy("size").count().collect()} == {0.0: 66667, 1.0: 66667, 2.0: 66666}
+
+
 def test_range_numbers_count_the_edges_below_a_value(spark):
     edges = sorted([1.0, 1.0, 2.5, *map(float, range(3, 40)), 39.0, 39.0])
     rows = spark.createDataFrame([(edges, v / 4) for v in range(0, 170)], "edges array<double>, value double")
