@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -13,6 +15,7 @@ from pricewright.models import boosting, neural, trees
 from pricewright.operators import splits
 from pricewright.plans import common, recipes
 from pricewright.plans import trees as tree_jobs
+from pricewright.session import ensure_checkpoint_dir
 
 
 def _median_mae(fit, valid):
@@ -58,6 +61,15 @@ def test_leaves_of_absolute_error_trees_hold_medians(spark):
     assert scores == {0.0: 2.0, 1.0: 12.0, 2.0: 12.0} and curve == [0.0]
 
 
+def test_boosting_leaves_no_written_rows_behind(spark, small_dir):
+    files = lambda: set(glob.glob(f"{ensure_checkpoint_dir(spark).removeprefix('file:')}/*/rdd-*"))
+    df = tree_jobs.basic_table(common.train(spark, small_dir))
+    before = files()
+    settings = trees.TreeSettings(step=0.5, depth=2)
+    model, _ = trees.grow_price_model(df, None, tree_jobs.basic_features(df), [], settings, max_rounds=9)
+    assert len(model.model.trees) == 9 and files() == before
+
+
 def test_recipe_price_statistics_leave_out_a_listings_own_price(spark, small_dir):
     listings = splits.holdout_flag(common.train(spark, small_dir), "SaleID", 0.15, 1)
     counts = {"basic": 39, "clean": 39, "audit": 39, "bucketed": 62, "extended": 63, "cv": 65}
