@@ -70,6 +70,10 @@ def test_boosting_leaves_no_written_rows_behind(spark, small_dir):
     assert len(model.model.trees) == 9 and files() == before
 
 
+def test_large_tables_are_fitted_in_larger_not_many_more_partitions(spark):
+    assert [trees.fit_partitions(spark.range(n)) for n in (10, 40_001, 5_000_000, 32_000_000)] == [2, 3, 64, 128]
+
+
 def test_recipe_price_statistics_leave_out_a_listings_own_price(spark, small_dir):
     listings = splits.holdout_flag(common.train(spark, small_dir), "SaleID", 0.15, 1)
     counts = {"basic": 39, "clean": 39, "audit": 39, "bucketed": 62, "extended": 63, "cv": 65}
