@@ -74,6 +74,14 @@ def test_large_tables_are_fitted_in_larger_not_many_more_partitions(spark):
     assert [trees.fit_partitions(spark.range(n)) for n in (10, 40_001, 5_000_000, 32_000_000)] == [2, 3, 64, 128]
 
 
+def test_crosses_are_screened_without_moving_them(spark, small_dir, monkeypatch):
+    moved = []
+    repartition = type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda df, *a: moved.append(df.columns) or repartition(df, *a))
+    assert tree_jobs.cross_feature_screen_job(spark, small_dir, rounds=2).count() > 0
+    assert len(moved) == 1 and not any("_x_" in c or c == "features" for c in moved[0])
+
+
 def test_recipe_price_statistics_leave_out_a_listings_own_price(spark, small_dir):
     listings = splits.holdout_flag(common.train(spark, small_dir), "SaleID", 0.15, 1)
     counts = {"basic": 39, "clean": 39, "audit": 39, "bucketed": 62, "extended": 63, "cv": 65}
