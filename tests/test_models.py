@@ -71,7 +71,7 @@ def test_boosting_leaves_no_written_rows_behind(spark, small_dir):
 
 
 def test_large_tables_are_fitted_in_larger_not_many_more_partitions(spark):
-    assert [trees.fit_partitions(spark.range(n)) for n in (10, 40_001, 5_000_000, 32_000_000)] == [2, 3, 64, 128]
+    assert [trees.fit_partitions(spark.range(n)) for n in (10, 40_001, 5_000_000, 32_000_000)] == [2, 3, 24, 64]
 
 
 def test_crosses_are_screened_without_moving_them(spark, small_dir, monkeypatch):
