@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import threading
 
 import numpy as np
 import pytest
@@ -70,6 +71,33 @@ def test_boosting_leaves_no_written_rows_behind(spark, small_dir):
     assert len(model.model.trees) == 9 and files() == before
 
 
+def test_refit_grows_beside_the_search(spark, small_dir, monkeypatch):
+    df = tree_jobs.basic_table(common.train(spark, small_dir))
+    feats, settings = tree_jobs.basic_features(df), trees.TreeSettings(loss="absolute", target="raw", step=0.5, depth=3)
+    fit, valid = tree_jobs.holdout_parts(df, 0.15, 42)
+    _, curve = trees.grow_price_model(fit, valid, feats, [], settings, 3, 14)
+    alone, _ = trees.grow_price_model(df, None, feats, [], settings, max_rounds=boosting.best_round(curve))
+    # The search may only end after the refit has asked for a second group of trees.
+    asked, in_time, wait, end = threading.Event(), [], boosting.RoundsFound.wait, boosting.RoundsFound.end
+    monkeypatch.setattr(boosting.RoundsFound, "wait", lambda found, rounds: (
+        rounds > boosting.TREES_TOGETHER and asked.set(), wait(found, rounds))[1])
+    monkeypatch.setattr(boosting.RoundsFound, "end", lambda found: (in_time.append(asked.wait(120)), end(found)))
+    beside = tree_jobs.search_and_refit(spark, df, feats, [], settings, 3, 14)
+    assert in_time == [True] and beside.model.values == alone.model.values
+
+
+def test_refit_ends_when_the_search_fails(spark, small_dir, monkeypatch):
+    df = tree_jobs.basic_table(common.train(spark, small_dir))
+    monkeypatch.setattr(boosting, "best_round", lambda curve: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        tree_jobs.search_and_refit(spark, df, tree_jobs.basic_features(df), [], trees.TreeSettings(depth=2), 3, 8)
+
+
+def test_trees_learned_together_get_larger_partitions():
+    sizes = (10, 340_000, 5_000_000, 32_000_000)
+    assert [trees.partitions_for(n, trees.GROWN_PARTITION) for n in sizes] == [1, 7, 24, 64]
+
+
 def test_large_tables_are_fitted_in_larger_not_many_more_partitions(spark):
     assert [trees.fit_partitions(spark.range(n)) for n in (10, 40_001, 5_000_000, 32_000_000)] == [2, 3, 24, 64]
 
